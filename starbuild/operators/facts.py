@@ -157,6 +157,16 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def counts_side_by_side(parts: list[tuple[str, DataFrame]]) -> DataFrame:
+    """One row holding ``count(*)`` of each named DataFrame, from one aggregation.
+
+    The inputs are tagged and unioned instead of joining single-row results,
+    so no cartesian product appears in the plan.
+    """
+    tagged = union_all([df.select(F.lit(name).alias("_part")) for name, df in parts])
+    return tagged.agg(*[F.count_if(F.col("_part") == F.lit(name)).alias(name) for name, _ in parts])
+
+
 def lookup_as_of(lines: DataFrame, history: DataFrame, lk: Lookup, how: str = "inner") -> DataFrame:
     """Join lines to the versions of a dimension that were current at each line's batch.
 

@@ -109,9 +109,9 @@ def change_counts(dim: DataFrame, resolved: DataFrame, staged: DataFrame, spec:
     else:
         changed = mem.join(cur, _changed(spec, cur, mem), "left_semi")
     new = staged.join(dim.select(spec.natural_key), spec.natural_key, "left_anti")
-    return changed.agg(F.count(F.lit(1)).alias("changed_rows")).crossJoin(
-        new.agg(F.count(F.lit(1)).alias("new_rows"))
-    )
+    from starbuild.operators.facts import counts_side_by_side
+
+    return counts_side_by_side([("changed_rows", changed), ("new_rows", new)])
 
 
 @dataclass

@@ -134,16 +134,16 @@ def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_concentration(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k customer ids (NULL as one group) holding the most feed rows, with their share."""
     feed = read_feed(spark, data_dir)
-    total = feed.agg(F.count(F.lit(1)).alias("_all"))
+    total = feed.count()
     groups = feed.groupBy(trimmed("customer_id").alias("customer_id")).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.desc("rows"), F.asc_nulls_last("customer_id")]
     top = groups.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "customer_id",
         "rows",
-        (F.col("rows") / F.col("_all")).alias("share"),
+        (F.col("rows") / F.lit(float(total)) if total else F.lit(None).cast("double")).alias("share"),
     )
 
 

@@ -304,23 +304,38 @@ def scd2_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for d in sm.DIMENSIONS:
         t = m.dim(d.name)
+        # Three groupings of one table, tagged and unioned, then summed in one row.
         per_key = t.where(F.col(d.natural_key).isNotNull()).groupBy(d.natural_key).agg(
             F.count_if("is_current").alias("cur")
         )
-        keys = per_key.agg(
-            F.count_if(F.col("cur") >= 2).alias("multi_current_keys"),
-            F.count_if(F.col("cur") == 0).alias("no_current_keys"),
-        )
-        rows = t.agg(
-            F.count_if(F.col("eff_start_date") == F.col("eff_end_date")).alias("zero_length_versions"),
-            F.count_if(F.col(d.natural_key).isNull()).alias("null_key_rows"),
-        )
-        dup = (
-            t.groupBy(d.key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.count_if(F.col("n") > 1).alias("duplicate_surrogate_keys"))
-        )
-        frames.append(keys.crossJoin(rows).crossJoin(dup).select(F.lit(d.name).alias("dimension"), "*"))
+        per_sk = t.groupBy(d.key).agg(F.count(F.lit(1)).alias("n"))
+        zero = F.lit(0).cast("long")
+        parts = [
+            per_key.select(
+                (F.col("cur") >= 2).cast("long").alias("multi_current_keys"),
+                (F.col("cur") == 0).cast("long").alias("no_current_keys"),
+                zero.alias("zero_length_versions"),
+                zero.alias("null_key_rows"),
+                zero.alias("duplicate_surrogate_keys"),
+            ),
+            t.select(
+                zero.alias("multi_current_keys"),
+                zero.alias("no_current_keys"),
+                (F.col("eff_start_date") == F.col("eff_end_date")).cast("long").alias("zero_length_versions"),
+                F.col(d.natural_key).isNull().cast("long").alias("null_key_rows"),
+                zero.alias("duplicate_surrogate_keys"),
+            ),
+            per_sk.select(
+                zero.alias("multi_current_keys"),
+                zero.alias("no_current_keys"),
+                zero.alias("zero_length_versions"),
+                zero.alias("null_key_rows"),
+                (F.col("n") > 1).cast("long").alias("duplicate_surrogate_keys"),
+            ),
+        ]
+        cols = ["multi_current_keys", "no_current_keys", "zero_length_versions", "null_key_rows", "duplicate_surrogate_keys"]
+        summed = _union(parts).agg(*[F.coalesce(F.sum(c), zero).cast("long").alias(c) for c in cols])
+        frames.append(summed.select(F.lit(d.name).alias("dimension"), *cols))
     return _union(frames)
 
 

@@ -112,3 +112,25 @@ class SnapshotStore:
     def read(self, snap: Snapshot, table: str) -> DataFrame | None:
         path = snap.tables.get(table)
         return self.spark.read.parquet(path) if path else None
+
+
+def publish_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and make it current.
+
+    The rows go to a new folder; only after the write has finished does the
+    ``_current`` pointer name it, so readers never see a partial table and the
+    previous version stays intact until it is replaced.
+    """
+    path = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    write_text(spark, f"{root.rstrip('/')}/_current", path, overwrite=True)
+    return path
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder the table at ``root`` currently names, if any."""
+    p = f"{root.rstrip('/')}/_current"
+    return read_text(spark, p).strip() if path_exists(spark, p) else None

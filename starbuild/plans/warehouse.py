@@ -186,9 +186,7 @@ def _dimension_step(
     try:
         resolved = resolve_parent(staged, spec, parent, pspec).persist(StorageLevel.MEMORY_AND_DISK)
         if audits:
-            counts = staged.agg(F.count(F.lit(1)).alias("staged_members")).crossJoin(
-                resolved.agg(F.count(F.lit(1)).alias("resolved_members"))
-            )
+            counts = fx.counts_side_by_side([("staged_members", staged), ("resolved_members", resolved)])
             step_audits.setdefault("batch_members", []).append(counts.select(F.lit(spec.name).alias("dimension"), "*"))
             if spec.name in ("product", "customer"):
                 change = change_counts(dim, resolved, staged, spec)
@@ -233,9 +231,7 @@ def _fact_step(
         fx.check_no_conflicts(collapsed)
         if audits:
             step_audits.setdefault("fact_key_coverage", []).append(fx.key_coverage(typed, dims, cal))
-            drop = typed.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
-                resolved.agg(F.count(F.lit(1)).alias("resolved_rows"))
-            )
+            drop = fx.counts_side_by_side([("source_rows", typed), ("resolved_rows", resolved)])
             step_audits.setdefault("fact_dropoff", []).append(
                 drop.withColumn("dropped_rows", F.col("source_rows") - F.col("resolved_rows"))
             )
