@@ -283,11 +283,13 @@ def model_store(spark: SparkSession, feed_path: str) -> SnapshotStore:
     the feed files (path, length, modification time) and this code, so every
     report over the same feed reads the same published tables instead of
     rebuilding them. The build is the one-pass rebuild, which publishes one
-    snapshot equal to loading the batches in order.
+    snapshot equal to loading the batches in order. Setting the session
+    option ``spark.starbuild.modelTag`` to a new value forces a separate build.
     """
     from starbuild.plans.rebuild import rebuild
 
-    ident = hashlib.sha1((file_fingerprint(spark, feed_path) + _code_version()).encode()).hexdigest()[:16]
+    tag = spark.conf.get("spark.starbuild.modelTag", "") or ""
+    ident = hashlib.sha1((file_fingerprint(spark, feed_path) + _code_version() + tag).encode()).hexdigest()[:16]
     store = SnapshotStore(spark, work_path(spark, "starbuild-models", ident))
     if store.latest().seq == 0:
         rebuild(spark, store, spark.read.parquet(feed_path))
