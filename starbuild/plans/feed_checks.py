@@ -18,6 +18,34 @@ def stage_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_sales(read_feed(spark, data_dir), keep=["load_date"]).select("load_date", *STAGE_SALES_COLUMNS)
 
 
+def staged_members(dimension: str):
+    """A job returning the distinct staged members of one dimension for every batch."""
+    spec = sm.DIMENSION_BY_NAME[dimension]
+
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return members(read_feed(spark, data_dir), spec, by=["load_date"])
+
+    run.__name__ = f"stage_{dimension}"
+    run.__doc__ = (
+        f"Distinct trimmed {dimension} members of each batch (load_date, "
+        + ", ".join(c for c, _ in spec.members)
+        + f"), from rows whose {spec.guard} is not NULL."
+    )
+    return run
+
+
+stage_country = staged_members("country")
+stage_region = staged_members("region")
+stage_state = staged_members("state")
+stage_city = staged_members("city")
+stage_category = staged_members("category")
+stage_subcategory = staged_members("subcategory")
+stage_segment = staged_members("segment")
+stage_ship_mode = staged_members("ship_mode")
+stage_product = staged_members("product")
+stage_customer = staged_members("customer")
+
+
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates and numbers that cannot be typed and would abort the fact step."""
     return unreadable_values(read_feed(spark, data_dir), keep=["load_date", "source_file"])
