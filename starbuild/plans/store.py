@@ -61,6 +61,10 @@ class Snapshot:
 EMPTY = Snapshot(seq=0, load_date=None)
 
 
+class AlreadyPublished(RuntimeError):
+    """Another writer created the commit record of this sequence number first."""
+
+
 class Attempt:
     """The folder one batch attempt writes into, with its finished steps."""
 
@@ -107,7 +111,7 @@ class SnapshotStore:
     def publish(self, snap: Snapshot) -> None:
         """Create the commit record; fails if that sequence number is taken."""
         if not write_text(self.spark, f"{self.root}/commits/{snap.seq:06d}.json", snap.to_json()):
-            raise RuntimeError(f"batch {snap.seq} of {self.root} was already published")
+            raise AlreadyPublished(f"batch {snap.seq} of {self.root} was already published")
 
     def read(self, snap: Snapshot, table: str) -> DataFrame | None:
         path = snap.tables.get(table)

@@ -27,7 +27,7 @@ from starbuild.operators.facts import FACT_SCHEMA, union_all
 from starbuild.operators.scd2 import change_counts, current_rows, empty_dimension, resolve_parent, scd2_apply
 from starbuild.operators.staging import FEED_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
-from starbuild.plans.store import Attempt, Snapshot, SnapshotStore
+from starbuild.plans.store import AlreadyPublished, Attempt, Snapshot, SnapshotStore
 from starbuild.session import file_fingerprint, work_path
 
 
@@ -292,5 +292,8 @@ def model_store(spark: SparkSession, feed_path: str) -> SnapshotStore:
     ident = hashlib.sha1((file_fingerprint(spark, feed_path) + _code_version() + tag).encode()).hexdigest()[:16]
     store = SnapshotStore(spark, work_path(spark, "starbuild-models", ident))
     if store.latest().seq == 0:
-        rebuild(spark, store, spark.read.parquet(feed_path))
+        try:
+            rebuild(spark, store, spark.read.parquet(feed_path))
+        except AlreadyPublished:
+            pass  # another session published the same model first; its snapshot is used
     return store
