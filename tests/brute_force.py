@@ -44,8 +44,13 @@ def half_away(x):
     return None if x is None else int(math.copysign(math.floor(abs(x) + 0.5), x))
 
 
-def load(rows):
-    """rows: dicts of the feed. Returns (dims: name -> list of version dicts, fact: row_id -> dict)."""
+def load(rows, audits=None):
+    """rows: dicts of the feed. Returns (dims: name -> list of version dicts, fact: row_id -> dict).
+
+    When ``audits`` is a dict, per-batch figures are added to it under
+    (audit name, load date, ...) keys.
+    """
+    audits = {} if audits is None else audits
     dims = {d.name: [] for d in sm.DIMENSIONS}
     keys = {d.name: 0 for d in sm.DIMENSIONS}
     fact = {}
@@ -70,6 +75,23 @@ def load(rows):
                         resolved.append(r2)
             table = dims[spec.name]
             nk = spec.natural_key
+            audits[("batch_members", day, spec.name)] = (len(members), len(resolved))
+            if spec.name in ("product", "customer"):
+                p = sm.DIMENSION_BY_NAME[spec.parent.dimension]
+                relation = "product_subcategory" if spec.name == "product" else "customer_segment"
+                for pname in {rec[spec.parent.name_column] for rec in (dict(zip(names, m)) for m in members)}:
+                    if not any(prow["is_current"] and eq(prow[p.natural_key], pname) for prow in dims[p.name]):
+                        audits[("fk_orphans", day, relation, pname)] = 1
+                changed = sum(
+                    1
+                    for m in resolved
+                    if any(
+                        row["is_current"] and eq(row[nk], m[nk]) and any(differs(row[t], m[t]) for t in spec.tracked)
+                        for row in table
+                    )
+                )
+                new = sum(1 for m in members if not any(eq(row[nk], dict(zip(names, m))[nk]) for row in table))
+                audits[("change_metrics", day, spec.name)] = (changed, new)
             if not spec.insert_only:
                 for row in table:
                     if row["is_current"] and any(
@@ -84,10 +106,26 @@ def load(rows):
                     new.update({spec.key: keys[spec.name], "eff_start_date": day, "eff_end_date": OPEN, "is_current": True})
                     table.append(new)
         lines = set()
+        source_rows = resolved_rows = 0
+        unmatched = {n: 0 for n in ("customer", "product", "city", "ship_mode", "order_date", "ship_date")}
         for r in batch:
             if r["row_id"] is None:
                 continue
+            source_rows += 1
             od, sd = us_date(r["order_date"]), us_date(r["ship_date"])
+            cur = {
+                "customer": any(c["is_current"] and eq(c["customer_id"], trim(r["customer_id"])) for c in dims["customer"]),
+                "product": any(p["is_current"] and eq(p["product_id"], trim(r["product_id"])) for p in dims["product"]),
+                "city": any(
+                    c["is_current"] and eq(c["postal_code"], trim(r["postal_code"])) and eq(c["city_name"], trim(r["city"]))
+                    for c in dims["city"]
+                ),
+                "ship_mode": any(s["is_current"] and eq(s["ship_mode"], trim(r["ship_mode"])) for s in dims["ship_mode"]),
+                "order_date": od is not None and CAL[0] <= od <= CAL[1],
+                "ship_date": sd is not None and CAL[0] <= sd <= CAL[1],
+            }
+            for n, hit in cur.items():
+                unmatched[n] += 0 if hit else 1
             sales, disc, profit = num(r["sales"]), num(r["discount"]), num(r["profit"])
             qty = half_away(num(r["quantity"]))
             if od is None or sd is None or not (CAL[0] <= od <= CAL[1]) or not (CAL[0] <= sd <= CAL[1]):
@@ -100,6 +138,7 @@ def load(rows):
                 if c["is_current"] and eq(c["postal_code"], trim(r["postal_code"])) and eq(c["city_name"], trim(r["city"]))
             ]
             ship = [s["ship_mode_key"] for s in dims["ship_mode"] if s["is_current"] and eq(s["ship_mode"], trim(r["ship_mode"]))]
+            resolved_rows += len(cust) * len(prod) * len(city) * len(ship)
             for ck in cust:
                 for pk in prod:
                     for ci in city:
@@ -117,8 +156,25 @@ def load(rows):
         ids = [line[0] for line in lines]
         if len(ids) != len(set(ids)):
             raise ValueError(f"row id conflict in batch {day}")
+        for n, v in unmatched.items():
+            audits[("fact_key_coverage", day, n)] = v
+        audits[("fact_dropoff", day)] = (source_rows, resolved_rows, source_rows - resolved_rows)
+        ins = upd = same = 0
         for line in lines:
-            fact[line[0]] = dict(zip(sm_fact_columns(), line))
+            new = dict(zip(sm_fact_columns(), line))
+            old = fact.get(line[0])
+            if old is None:
+                ins += 1
+            elif old == new:
+                same += 1
+            else:
+                upd += 1
+            fact[line[0]] = new
+        audits[("upsert_changes", day)] = (ins, upd, same)
+        for spec in sm.DIMENSIONS:
+            t = dims[spec.name]
+            audits[("warehouse_load", day, spec.name)] = (len(t), sum(1 for row in t if row["is_current"]))
+        audits[("warehouse_load", day, sm.FACT_TABLE)] = (len(fact), len(fact))
     return dims, fact
 
 
