@@ -17,6 +17,7 @@ published, and the error is raised for that batch.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from starbuild.operators import facts as fx
 from starbuild.operators.conform import ConformanceError
 from starbuild.operators.history import keyed_history, resolve_parent_as_of
-from starbuild.operators.staging import FEED_COLUMNS, members, stage_sales, unreadable_values
+from starbuild.functions.typing import try_double, try_us_date
+from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
 from starbuild.plans.store import Snapshot, SnapshotStore
-from starbuild.plans.warehouse import NoInputError, batch_dates, conform_report
+from starbuild.plans.warehouse import NoInputError, batch_dates
 
 
 class BatchFailed(RuntimeError):
@@ -40,37 +42,80 @@ class BatchFailed(RuntimeError):
         self.published = published
 
 
+def batch_rule_checks(feed: DataFrame) -> DataFrame:
+    """Per load date, the number of feed rows breaking each column rule or holding an unreadable value.
+
+    A batch breaks a rule exactly when one of its rows does (members are the
+    distinct trimmed values of rows whose guard is set), so one grouped pass
+    over the feed answers it without staging distinct members.
+    """
+    checks = []
+    for spec in model.DIMENSIONS:
+        guard = F.col(spec.guard).isNotNull()
+        src = dict(spec.members)
+        for col, limit in spec.max_length.items():
+            checks.append((f"{spec.name}.{col} max_length", guard & (F.length(F.trim(src[col])) > limit)))
+        for col in spec.not_null:
+            checks.append((f"{spec.name}.{col} not_null", guard & F.col(src[col]).isNull()))
+    line = F.col("row_id").isNotNull()
+    for col, limit in model.FACT_MAX_LENGTH.items():
+        checks.append((f"{model.FACT_TABLE}.{col} max_length", line & (F.length(F.trim(col)) > limit)))
+    for col in model.FACT_NOT_NULL:
+        checks.append((f"{model.FACT_TABLE}.{col} not_null", line & F.col(col).isNull()))
+    for col in DATE_COLUMNS:
+        checks.append((f"unreadable {col}", line & F.col(col).isNotNull() & try_us_date(col).isNull()))
+    for col in MEASURE_COLUMNS:
+        checks.append((f"unreadable {col}", line & F.col(col).isNotNull() & try_double(col).isNull()))
+    return feed.groupBy("load_date").agg(*[F.count_if(c).alias(name) for name, c in checks])
+
+
 def first_invalid_batch(feed: DataFrame) -> tuple[dt.date, str] | None:
-    """Earliest batch breaking a column rule or holding an unreadable value."""
-    typed = stage_sales(feed, keep=["load_date"])
-    bad_rules = (
-        conform_report(feed, typed, by=["load_date"])
-        .where("violations > 0")
-        .groupBy("load_date")
-        .agg(F.first(F.concat_ws(".", "table_name", "column_name", "rule")).alias("what"))
-    )
-    bad_casts = (
-        unreadable_values(feed, keep=["load_date"])
-        .groupBy("load_date")
-        .agg(F.first(F.concat_ws(" ", F.lit("unreadable"), "column_name", "value")).alias("what"))
-    )
-    first = bad_rules.unionByName(bad_casts).orderBy("load_date").first()
-    return (first["load_date"], first["what"]) if first else None
+    """Earliest batch breaking a column rule or holding an unreadable value, with what it breaks."""
+    counts = batch_rule_checks(feed)
+    names = [c for c in counts.columns if c != "load_date"]
+    bad = counts.where(F.greatest(*[F.col(f"`{n}`") for n in names]) > 0).orderBy("load_date").first()
+    if bad is None:
+        return None
+    return bad["load_date"], ", ".join(f"{n}: {bad[n]}" for n in names if bad[n])
+
+
+def dependency_levels() -> list[list[str]]:
+    """Dimensions grouped so that every parent is in an earlier group than its children."""
+    level: dict[str, int] = {}
+    for spec in model.DIMENSIONS:
+        level[spec.name] = level[spec.parent.dimension] + 1 if spec.parent else 0
+    return [[n for n, lv in level.items() if lv == i] for i in range(max(level.values()) + 1)]
+
 
+def build_histories(
+    spark: SparkSession, feed: DataFrame, write, parallel: bool = True
+) -> tuple[dict[str, str], dict[str, int]]:
+    """All ten dimension histories, parents first; each written, then read back.
 
-def build_histories(spark: SparkSession, feed: DataFrame, write) -> tuple[dict[str, str], dict[str, int]]:
-    """All ten dimension histories, parents first; each written, then read back."""
+    Dimensions of one dependency level do not read each other, so their jobs
+    are submitted together from a small thread pool and share the cluster.
+    """
     paths: dict[str, str] = {}
     keys: dict[str, int] = {}
-    hist: dict[str, DataFrame] = {}
-    for spec in model.DIMENSIONS:
+
+    def build(name: str) -> tuple[str, str, int]:
+        spec = model.DIMENSION_BY_NAME[name]
         staged = members(feed, spec, by=["load_date"])
         pspec = model.parent_spec(spec)
-        resolved = resolve_parent_as_of(staged, spec, hist[pspec.name], pspec) if pspec else staged
-        table, top = keyed_history(resolved, spec)
-        paths[spec.name] = write(spec.name, table)
-        keys[spec.name] = top
-        hist[spec.name] = spark.read.parquet(paths[spec.name])
+        if pspec:
+            staged = resolve_parent_as_of(staged, spec, spark.read.parquet(paths[pspec.name]), pspec)
+        table, top = keyed_history(staged, spec)
+        return name, write(name, table), top
+
+    for names in dependency_levels():
+        if parallel and len(names) > 1:
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                results = list(pool.map(build, names))
+        else:
+            results = [build(n) for n in names]
+        for name, path, top in results:
+            paths[name] = path
+            keys[name] = top
     return paths, keys
 
 
