@@ -140,16 +140,22 @@ def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snaps
     typed = spark.read.parquet(typed_path)
     paths, keys = build_histories(spark, feed, attempt.write)
 
-    collapsed_path = attempt.write("resolved", fx.collapse(resolved_lines(spark, typed, paths)))
-    collapsed = spark.read.parquet(collapsed_path)
-    conflict = (
-        collapsed.groupBy("load_date", "row_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        .agg(F.min("load_date").alias("d")).first()
-    )
-    if conflict is not None and conflict["d"] is not None:
-        return _publish_before(spark, store, feed, conflict["d"], "row id with different resolved lines", fx.RowIdConflict)
-
-    paths[model.FACT_TABLE] = attempt.write(model.FACT_TABLE, fx.latest_per_key(collapsed))
+    # One shuffle by row id serves collapsing, the conflict check and the
+    # latest line per row id: all three group by row id (plus other columns).
+    collapsed = fx.collapse(resolved_lines(spark, typed, paths).repartition("row_id")).persist()
+    try:
+        collapsed_path = attempt.write("resolved", collapsed)
+        conflict = (
+            collapsed.groupBy("load_date", "row_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .agg(F.min("load_date").alias("d")).first()
+        )
+        if conflict is not None and conflict["d"] is not None:
+            return _publish_before(
+                spark, store, feed, conflict["d"], "row id with different resolved lines", fx.RowIdConflict
+            )
+        paths[model.FACT_TABLE] = attempt.write(model.FACT_TABLE, fx.latest_per_key(collapsed))
+    finally:
+        collapsed.unpersist()
     prev = store.latest()
     snap = Snapshot(seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys)
     snap.audits = {"stage_sales": [typed_path], "resolved": [collapsed_path]}

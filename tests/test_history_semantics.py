@@ -19,12 +19,12 @@ from starbuild.session import fresh_path
 END = dt.date(9999, 12, 31)
 
 
-def load_both(spark, df):
+def load_both(spark, df, audits=False):
     bulk = rebuild(spark, SnapshotStore(spark, fresh_path(spark, "t-bulk")), df)
     store = SnapshotStore(spark, fresh_path(spark, "t-loop"))
     loop = None
     for d in sorted({r["load_date"] for r in df.select("load_date").distinct().collect()}):
-        loop = load_batch(spark, store, df.where(F.col("load_date") == d), d)
+        loop = load_batch(spark, store, df.where(F.col("load_date") == d), d, audits=audits)
     return bulk, loop
 
 
@@ -74,7 +74,9 @@ def test_parent_change_cascades_only_to_children_in_batch(spark):
             (D2, {"row_id": "2", "country": "Southland"}),
         ],
     )
-    bulk, loop = load_both(spark, df)
+    bulk, loop = load_both(spark, df, audits=True)
+    counts = spark.read.parquet(*loop.audits["table_counts"]).where(F.col("table_name") == "state").first()
+    assert (counts["total_rows"], counts["current_rows"]) == (3, 2)
     for snap in (bulk, loop):
         st = spark.read.parquet(snap.tables["state"])
         rg = spark.read.parquet(snap.tables["region"]).select("region_key", F.col("is_current").alias("rc"))
