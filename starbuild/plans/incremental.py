@@ -128,9 +128,9 @@ def stop_and_resume(spark: SparkSession, feed: DataFrame, stop_after: str = "pro
     try:
         load_batch(spark, store, batch, last, stop_after=stop_after, audits=False)
         raise RuntimeError("the load was expected to stop")
-    except StopRequested as stop:
-        attempt_id = stop.attempt_id
-    snap = load_batch(spark, store, batch, last, resume_attempt=attempt_id, from_step=resume_from, audits=False)
+    except StopRequested:
+        log.info("batch %s stopped after step %s", last, stop_after)
+    snap = load_batch(spark, store, batch, last, from_step=resume_from, audits=False)
     return sizes(spark, snap)
 
 

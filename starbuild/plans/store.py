@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -103,7 +104,19 @@ class SnapshotStore:
         return commits[-1] if commits else EMPTY
 
     def new_attempt(self, load_date: dt.date) -> Attempt:
-        return Attempt(self.spark, self.root, f"{load_date.isoformat()}-{uuid.uuid4().hex[:10]}")
+        stamp = f"{time.time_ns():020d}"
+        return Attempt(self.spark, self.root, f"{load_date.isoformat()}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+    def pending_attempt(self, load_date: dt.date) -> Attempt | None:
+        """The newest attempt of an unpublished ``load_date`` that staged its rows, if any."""
+        if any(s.load_date == load_date for s in self.commits()):
+            return None
+        ids = [n for n in list_names(self.spark, f"{self.root}/attempts") if n.startswith(load_date.isoformat() + "-")]
+        for attempt_id in sorted(ids, reverse=True):
+            att = self.attempt(attempt_id)
+            if att.finished_step("_staged") is not None:
+                return att
+        return None
 
     def attempt(self, attempt_id: str) -> Attempt:
         return Attempt(self.spark, self.root, attempt_id)

@@ -98,10 +98,16 @@ def load_batch(
     the published snapshot. Raises, leaving the store's latest snapshot as it
     was, on missing input, broken column rules, unreadable values or row-id
     conflicts. ``stop_after`` interrupts the batch after that step (its outputs
-    kept, nothing published); ``resume_attempt`` with ``from_step`` continues
-    such an attempt, reusing the outputs of the steps before ``from_step``.
+    kept, nothing published); ``from_step`` continues the newest stopped
+    attempt of the batch (or ``resume_attempt``), reusing the outputs of the
+    steps before ``from_step``.
     """
     prev = store.latest()
+    if from_step and not resume_attempt:
+        pending = store.pending_attempt(load_date)
+        if pending is None:
+            raise RuntimeError(f"no stopped attempt of batch {load_date} to resume from step {from_step}")
+        resume_attempt = pending.id
     if resume_attempt:
         attempt = store.attempt(resume_attempt)
         start = model.STEPS.index(from_step) if from_step else 0
