@@ -132,30 +132,24 @@ def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: distinct typed lines, those whose row id came in an earlier batch, corrections.
 
-    A resent line is unchanged when an earlier line of its row id has equal
-    order id, dates and measures. Both tests are joins on row id with a
-    condition on the earlier batch, so no row id's lines are gathered in one
-    place.
+    A line is resent when its row id's first batch is earlier than its own,
+    and unchanged when the first batch of its (row id, order id, dates,
+    measures) is earlier: two running minimums over windows keyed by row id,
+    so both tests share one shuffle and no line is compared pairwise.
     """
     typed = stage_sales(read_feed(spark, data_dir), keep=["load_date"]).distinct()
     body = ["order_id", "order_date", "ship_date", "sales", "quantity", "discount", "profit"]
-    ids = typed.select("row_id", "load_date").distinct().groupBy("row_id").agg(F.min("load_date").alias("_first"))
-    lines = typed.join(ids, "row_id")
-    earlier = typed.select(
-        F.col("row_id").alias("_rid"), F.col("load_date").alias("_d"), *[F.col(c).alias("_" + c) for c in body]
+    first_of_id = F.min("load_date").over(Window.partitionBy("row_id"))
+    first_of_body = F.min("load_date").over(Window.partitionBy("row_id", *body))
+    flagged = typed.select(
+        "load_date",
+        (first_of_id < F.col("load_date")).alias("_resent"),
+        (first_of_body < F.col("load_date")).alias("_same_before"),
     )
-    same = (lines["row_id"] == earlier["_rid"]) & (earlier["_d"] < lines["load_date"])
-    for c in body:
-        same = same & lines[c].eqNullSafe(earlier["_" + c])
-    unchanged = (
-        lines.join(earlier, same, "left_semi").select("load_date", "row_id", *body).distinct().withColumn("_u", F.lit(True))
-    )
-    flagged = lines.join(unchanged, ["load_date", "row_id", *body], "left")
-    flagged = flagged.withColumn("_resent", F.col("_first") < F.col("load_date"))
     return flagged.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("_resent").alias("resent_lines"),
-        F.count_if(F.col("_resent") & F.col("_u").isNull()).alias("corrected_lines"),
+        F.count_if(F.col("_resent") & ~F.col("_same_before")).alias("corrected_lines"),
     )
 
 
