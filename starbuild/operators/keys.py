@@ -10,7 +10,7 @@ consecutive keys after the highest existing key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 33
@@ -49,6 +49,26 @@ def assign_surrogate_keys(df: DataFrame, key: str, after: int) -> tuple[DataFram
     return keyed, running
 
 
+# Up to this many new rows are numbered by one ordered window instead.
+SMALL_KEY_BATCH = 1_000_000
+
+
+def assign_keys_counted(df: DataFrame, key: str, after: int, count: int, order: list[str]) -> tuple[DataFrame, int]:
+    """Like :func:`assign_surrogate_keys` for rows whose number is already known.
+
+    When ``count`` is at most :data:`SMALL_KEY_BATCH` the rows are numbered by
+    ``row_number`` over ``order`` (a total order of distinct rows, so the
+    numbering is the same on every recomputation and needs no checkpoint);
+    that window runs in one task, which the size bound keeps cheap. Larger
+    sets use the distributed numbering.
+    """
+    if count > SMALL_KEY_BATCH:
+        return assign_surrogate_keys(df, key, after)
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    keyed = df.select((F.row_number().over(w) + F.lit(after)).cast("long").alias(key), *df.columns)
+    return keyed, after + count
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Highest value of ``key`` in ``df``, 0 when empty."""
     row = df.agg(F.max(key).alias("m")).first()

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.typing import differs
-from starbuild.operators.keys import assign_surrogate_keys, max_key
+from starbuild.operators.keys import max_key
 from starbuild.operators.specs import DimensionSpec
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -134,25 +134,32 @@ def scd2_apply(
     """Apply one batch of resolved members to a dimension (expire, then insert).
 
     ``resolved`` holds the spec's value columns, with the parent key already
-    looked up (see :func:`resolve_parent`). The returned table is lazy except
-    for the new rows, whose keys are checkpointed so they never change.
+    looked up (see :func:`resolve_parent`). Expired keys and new members are
+    counted in one job; when both are zero the table is returned unchanged.
+    New rows get keys after the highest existing key.
     """
+    from starbuild.operators.facts import counts_side_by_side
+    from starbuild.operators.keys import assign_keys_counted
+
     top = known_max_key if known_max_key is not None else max_key(dim, spec.key)
+    current = current_rows(dim)
+    expired = expiring_keys(current, resolved, spec)
     if spec.insert_only:
-        expired_n = 0
-        after_expiry = dim
+        still = current
     else:
-        expired = expiring_keys(current_rows(dim), resolved, spec).checkpoint(eager=True)
-        expired_n = expired.count()
-        after_expiry = apply_expiry(dim, expired, spec, load_date) if expired_n else dim
-    new = inserts(current_rows(after_expiry), resolved, spec)
+        still = current.join(expired, spec.key, "left_anti")
+    new = inserts(still, resolved, spec)
+    counts = counts_side_by_side([("expired", expired), ("inserted", new)]).first()
+    expired_n, inserted_n = int(counts["expired"]), int(counts["inserted"])
+    if expired_n == 0 and inserted_n == 0:
+        return Scd2Result(table=dim, inserted=0, expired=0, max_key=top)
+    after_expiry = apply_expiry(dim, expired, spec, load_date) if expired_n else dim
     new = new.select(
         *spec.value_columns,
         F.lit(load_date).alias("eff_start_date"),
         F.lit(OPEN_END).alias("eff_end_date"),
         F.lit(True).alias("is_current"),
     )
-    keyed, top_after = assign_surrogate_keys(new, spec.key, top)
-    inserted_n = top_after - top
+    keyed, top_after = assign_keys_counted(new, spec.key, top, inserted_n, spec.value_columns)
     table = after_expiry.unionByName(keyed.select(*spec.columns)) if inserted_n else after_expiry
     return Scd2Result(table=table, inserted=inserted_n, expired=expired_n, max_key=top_after)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.operators import facts as fx
-from starbuild.operators.conform import raise_on_violations, rule_violations
+from starbuild.operators.conform import ConformanceError, rule_violations
 from starbuild.operators.facts import FACT_SCHEMA, union_all
 from starbuild.operators.scd2 import change_counts, current_rows, empty_dimension, resolve_parent, scd2_apply
 from starbuild.operators.staging import FEED_COLUMNS, members, stage_sales
@@ -126,8 +126,12 @@ def load_batch(
 
         outputs: dict = {}
         if start == 0:
-            # Checks before anything is written: column rules, then every cast.
-            raise_on_violations(conform_report(raw, typed))
+            # Checks before anything is written: column rules and every cast, in one pass.
+            from starbuild.plans.rebuild import first_invalid_batch
+
+            bad = first_invalid_batch(raw.withColumn("load_date", F.lit(load_date)))
+            if bad is not None:
+                raise ConformanceError(f"batch {load_date} breaks: {bad[1]}")
             outputs["landing"] = attempt.write("landing", raw)
             outputs["stage_sales"] = attempt.write("stage_sales", typed)
             attempt.finish_step("_staged", outputs)
@@ -165,8 +169,9 @@ def load_batch(
             if stop_after == step:
                 raise StopRequested(attempt.id, step)
 
-        counts = table_counts(spark, paths, load_date)
-        audit_paths.setdefault("table_counts", []).append(attempt.write("audit_table_counts", counts))
+        if audits:
+            counts = table_counts(spark, paths, load_date)
+            audit_paths.setdefault("table_counts", []).append(attempt.write("audit_table_counts", counts))
         snap = Snapshot(seq=prev.seq + 1, load_date=load_date, tables=paths, max_keys=max_keys, audits=audit_paths)
         store.publish(snap)
         return snap
@@ -190,7 +195,7 @@ def _dimension_step(
     parent = _dim(spark, paths, pspec.name) if pspec else None
     staged = members(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        resolved = resolve_parent(staged, spec, parent, pspec).persist(StorageLevel.MEMORY_AND_DISK)
+        resolved = resolve_parent(staged, spec, parent, pspec)
         if audits:
             counts = fx.counts_side_by_side([("staged_members", staged), ("resolved_members", resolved)])
             step_audits.setdefault("batch_members", []).append(counts.select(F.lit(spec.name).alias("dimension"), "*"))
