@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.operators.facts import union_all
-
 
 class ConformanceError(RuntimeError):
     """Values headed for a table break its NOT NULL or length rules."""
@@ -41,14 +39,3 @@ def rule_violations(
         ]
     )
     return counted.select(*by, F.explode(entries).alias("v")).select(*by, "v.*")
-
-
-def all_violations(checks: list[DataFrame]) -> DataFrame:
-    return union_all(checks)
-
-
-def raise_on_violations(report: DataFrame) -> None:
-    bad = report.where("violations > 0").collect()
-    if bad:
-        msg = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}: {r['violations']}" for r in bad)
-        raise ConformanceError(f"column rules broken: {msg}")

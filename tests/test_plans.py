@@ -1,7 +1,5 @@
 """Plan checks: no Python UDF, no cartesian product, filters and pruning reach the scan."""
 
-import os
-
 import pytest
 
 from starbuild.plans import batch_audits, feed_checks, loads, reports
