@@ -38,8 +38,10 @@ class Model:
         return self.table(sm.FACT_TABLE)
 
     def staged_lines(self) -> DataFrame:
-        """Typed sales lines of every batch, as written by the build."""
-        return self.spark.read.parquet(*self.snapshot.audits["stage_sales"])
+        """Typed sales lines of every batch of the feed (``load_date`` kept)."""
+        from starbuild.operators.staging import stage_sales
+
+        return stage_sales(read_feed(self.spark, self.data_dir), keep=["load_date"])
 
     def resolved_lines(self) -> DataFrame:
         """Collapsed resolved lines of every batch (``load_date`` + fact columns)."""

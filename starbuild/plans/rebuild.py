@@ -29,7 +29,7 @@ from starbuild.functions.typing import try_double, try_us_date
 from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
 from starbuild.plans.store import Snapshot, SnapshotStore
-from starbuild.plans.warehouse import NoInputError, batch_dates
+from starbuild.plans.warehouse import NoInputError
 
 
 class BatchFailed(RuntimeError):
@@ -69,14 +69,24 @@ def batch_rule_checks(feed: DataFrame) -> DataFrame:
     return feed.groupBy("load_date").agg(*[F.count_if(c).alias(name) for name, c in checks])
 
 
-def first_invalid_batch(feed: DataFrame) -> tuple[dt.date, str] | None:
-    """Earliest batch breaking a column rule or holding an unreadable value, with what it breaks."""
+def check_batches(feed: DataFrame) -> tuple[list[dt.date], tuple[dt.date, str] | None]:
+    """The feed's load dates, ascending, and the earliest batch breaking a rule (with what it breaks).
+
+    One grouped pass; one row per batch reaches the driver.
+    """
     counts = batch_rule_checks(feed)
     names = [c for c in counts.columns if c != "load_date"]
-    bad = counts.where(F.greatest(*[F.col(f"`{n}`") for n in names]) > 0).orderBy("load_date").first()
-    if bad is None:
-        return None
-    return bad["load_date"], ", ".join(f"{n}: {bad[n]}" for n in names if bad[n])
+    rows = sorted(counts.collect(), key=lambda r: r["load_date"])
+    for r in rows:
+        broken = [f"{n}: {r[n]}" for n in names if r[n]]
+        if broken:
+            return [x["load_date"] for x in rows], (r["load_date"], ", ".join(broken))
+    return [x["load_date"] for x in rows], None
+
+
+def first_invalid_batch(feed: DataFrame) -> tuple[dt.date, str] | None:
+    """Earliest batch breaking a column rule or holding an unreadable value, with what it breaks."""
+    return check_batches(feed)[1]
 
 
 def dependency_levels() -> list[list[str]]:
@@ -128,16 +138,15 @@ def resolved_lines(spark: SparkSession, typed: DataFrame, paths: dict[str, str])
 def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snapshot:
     """Build every batch of ``feed`` into a new snapshot of ``store`` and publish it."""
     feed = feed.select("load_date", *FEED_COLUMNS)
-    dates = batch_dates(feed)
+    dates, failure = check_batches(feed)
     if not dates:
         raise NoInputError("the feed has no rows")
-    failure = first_invalid_batch(feed)
     if failure is not None:
         return _publish_before(spark, store, feed, failure[0], failure[1], ConformanceError)
 
     attempt = store.new_attempt(dates[-1])
-    typed_path = attempt.write("stage_sales", stage_sales(feed, keep=["load_date"]))
-    typed = spark.read.parquet(typed_path)
+    # Every value is known to be readable, so typed lines are derived on the fly.
+    typed = stage_sales(feed, keep=["load_date"])
     paths, keys = build_histories(spark, feed, attempt.write)
 
     # One shuffle by row id serves collapsing, the conflict check and the
@@ -158,7 +167,7 @@ def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snaps
         collapsed.unpersist()
     prev = store.latest()
     snap = Snapshot(seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys)
-    snap.audits = {"stage_sales": [typed_path], "resolved": [collapsed_path]}
+    snap.audits = {"resolved": [collapsed_path]}
     store.publish(snap)
     return snap
 
