@@ -6,6 +6,7 @@ from starbuild.operators.staging import FEED_COLUMNS
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
 
+# A made-up sales line; tests override single fields.
 BASE = {
     "row_id": "1",
     "order_id": "OR-1",
