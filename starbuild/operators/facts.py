@@ -36,6 +36,15 @@ FACT_SCHEMA = (
     "discount_amount double, revenue double, profit double"
 )
 
+# Partition column of the stored fact table: the order year.
+FACT_PARTITION = "_year"
+
+
+def order_year():
+    """The order year of a fact row, from its yyyymmdd order date key."""
+    return (F.col("order_date_key") / 10000).cast("int")
+
+
 # The dimension lookups of a sales line, and the two calendar lookups.
 SALES_LOOKUPS = (
     Lookup("customer", "customer", (("customer_id", "customer_id"),), "customer_key"),

@@ -29,7 +29,7 @@ from starbuild.functions.typing import try_double, try_us_date
 from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
 from starbuild.plans.store import Snapshot, SnapshotStore
-from starbuild.plans.warehouse import NoInputError
+from starbuild.plans.warehouse import NoInputError, fact_table_path
 
 
 class BatchFailed(RuntimeError):
@@ -162,11 +162,15 @@ def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snaps
             return _publish_before(
                 spark, store, feed, conflict["d"], "row id with different resolved lines", fx.RowIdConflict
             )
-        paths[model.FACT_TABLE] = attempt.write(model.FACT_TABLE, fx.latest_per_key(collapsed))
+        fact = fx.latest_per_key(collapsed).withColumn(fx.FACT_PARTITION, fx.order_year())
+        years = attempt.write_partitioned(model.FACT_TABLE, fact, fx.FACT_PARTITION)
+        paths[model.FACT_TABLE] = fact_table_path(spark, attempt, years)
     finally:
         collapsed.unpersist()
     prev = store.latest()
-    snap = Snapshot(seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys)
+    snap = Snapshot(
+        seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys, parts={model.FACT_TABLE: years}
+    )
     snap.audits = {"resolved": [collapsed_path]}
     store.publish(snap)
     return snap

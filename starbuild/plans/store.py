@@ -34,6 +34,8 @@ class Snapshot:
     tables: dict[str, str] = field(default_factory=dict)
     max_keys: dict[str, int] = field(default_factory=dict)
     audits: dict[str, list[str]] = field(default_factory=dict)
+    # Tables stored as one folder per partition value: table -> {value: folder}.
+    parts: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -43,6 +45,7 @@ class Snapshot:
                 "tables": self.tables,
                 "max_keys": self.max_keys,
                 "audits": self.audits,
+                "parts": self.parts,
             },
             sort_keys=True,
         )
@@ -56,6 +59,7 @@ class Snapshot:
             tables=d["tables"],
             max_keys=d.get("max_keys", {}),
             audits=d.get("audits", {}),
+            parts=d.get("parts", {}),
         )
 
 
@@ -82,6 +86,13 @@ class Attempt:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_partitioned(self, name: str, df: DataFrame, column: str) -> dict[str, str]:
+        """Write ``df`` into one folder per value of ``column``; returns value -> folder."""
+        path = self.table_path(name)
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        prefix = f"{column}="
+        return {n[len(prefix):]: f"{path}/{n}" for n in list_names(self.spark, path) if n.startswith(prefix)}
+
     def finish_step(self, step: str, outputs: dict) -> None:
         write_text(self.spark, f"{self.path}/steps/{step}.json", json.dumps(outputs, sort_keys=True), overwrite=True)
 
@@ -151,3 +162,21 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     """The folder the table at ``root`` currently names, if any."""
     p = f"{root.rstrip('/')}/_current"
     return read_text(spark, p).strip() if path_exists(spark, p) else None
+
+
+def union_path(folders: list[str]) -> str:
+    """One path naming several folders, as a Hadoop glob ``<common>/{a,b,...}``.
+
+    Spark reads every folder the glob matches, so a table kept as partition
+    folders from different writes reads as one DataFrame.
+    """
+    if len(folders) == 1:
+        return folders[0]
+    parts = [f.rstrip("/").split("/") for f in sorted(folders)]
+    common = []
+    for segs in zip(*parts):
+        if len(set(segs)) != 1:
+            break
+        common.append(segs[0])
+    rest = ["/".join(p[len(common):]) for p in parts]
+    return "/".join(common) + "/{" + ",".join(rest) + "}"

@@ -27,7 +27,7 @@ from starbuild.operators.facts import FACT_SCHEMA, union_all
 from starbuild.operators.scd2 import change_counts, current_rows, empty_dimension, resolve_parent, scd2_apply
 from starbuild.operators.staging import FEED_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
-from starbuild.plans.store import AlreadyPublished, Attempt, Snapshot, SnapshotStore
+from starbuild.plans.store import AlreadyPublished, Attempt, Snapshot, SnapshotStore, union_path
 from starbuild.session import file_fingerprint, work_path
 
 
@@ -110,6 +110,7 @@ def load_batch(
         typed = stage_sales(raw)
         paths = dict(prev.tables)
         max_keys = dict(prev.max_keys)
+        parts = {k: dict(v) for k, v in prev.parts.items()}
         audit_paths: dict[str, list[str]] = {}
 
         outputs: dict = {}
@@ -134,33 +135,41 @@ def load_batch(
                     raise RuntimeError(f"attempt {attempt.id} did not finish step {step}")
                 paths.update(rec["tables"])
                 max_keys.update({k: int(v) for k, v in rec["max_keys"].items()})
+                parts.update(rec.get("parts", {}))
                 for kind, p in rec.get("audits", {}).items():
                     audit_paths.setdefault(kind, []).append(p)
         typed_rows = spark.read.parquet(outputs["stage_sales"])
 
         for step in model.STEPS[start:]:
             step_audits: dict[str, list[DataFrame]] = {}
+            step_parts: dict[str, dict[str, str]] = {}
             if step == "sales":
-                step_tables, step_keys = _fact_step(spark, paths, typed_rows, attempt, step_audits, audits)
+                step_tables, step_parts = _fact_step(spark, paths, parts, typed_rows, attempt, step_audits, audits)
+                step_keys = {}
             else:
                 step_tables, step_keys = _dimension_step(
                     spark, model.DIMENSION_BY_NAME[step], raw, paths, max_keys, load_date, attempt, step_audits, audits
                 )
             paths.update(step_tables)
             max_keys.update(step_keys)
+            parts.update(step_parts)
             written = {}
             for kind, frames in step_audits.items():
                 df = union_all(frames).select(F.lit(load_date).alias("load_date"), "*")
                 written[kind] = attempt.write(f"audit_{kind}", df)
                 audit_paths.setdefault(kind, []).append(written[kind])
-            attempt.finish_step(step, {"tables": step_tables, "max_keys": step_keys, "audits": written})
+            attempt.finish_step(
+                step, {"tables": step_tables, "max_keys": step_keys, "audits": written, "parts": step_parts}
+            )
             if stop_after == step:
                 raise StopRequested(attempt.id, step)
 
         if audits:
             counts = table_counts(spark, paths, load_date)
             audit_paths.setdefault("table_counts", []).append(attempt.write("audit_table_counts", counts))
-        snap = Snapshot(seq=prev.seq + 1, load_date=load_date, tables=paths, max_keys=max_keys, audits=audit_paths)
+        snap = Snapshot(
+            seq=prev.seq + 1, load_date=load_date, tables=paths, max_keys=max_keys, audits=audit_paths, parts=parts
+        )
         store.publish(snap)
         return snap
     finally:
@@ -216,11 +225,19 @@ def _dimension_step(
 def _fact_step(
     spark: SparkSession,
     paths: dict[str, str],
+    parts: dict[str, dict[str, str]],
     typed: DataFrame,
     attempt: Attempt,
     step_audits: dict[str, list[DataFrame]],
     audits: bool,
-) -> tuple[dict[str, str], dict[str, int]]:
+) -> tuple[dict[str, str], dict[str, dict[str, str]]]:
+    """Resolve the batch's lines, check them, and upsert them into the fact table.
+
+    The fact table is stored as one folder per order year. Only the years the
+    batch writes to, and the years holding earlier lines of its row ids (a
+    correction can move a line to another year), are rewritten; every other
+    year keeps its folder. Finding the second set scans two columns.
+    """
     dims = {name: _dim(spark, paths, name) for name in ("customer", "product", "city", "ship_mode")}
     cal = (model.CALENDAR_START, model.CALENDAR_END)
     fact = _fact(spark, paths)
@@ -235,14 +252,42 @@ def _fact_step(
                 drop.withColumn("dropped_rows", F.col("source_rows") - F.col("resolved_rows"))
             )
             step_audits.setdefault("upsert_changes", []).append(fx.upsert_changes(fact, collapsed))
-        path = attempt.write(model.FACT_TABLE, fx.upsert(fact, collapsed))
+        old = parts.get(model.FACT_TABLE)
+        ids = collapsed.select("row_id")
+        if old is None and model.FACT_TABLE in paths:
+            # A table not yet stored by year is rewritten whole once.
+            rows, keep = fx.upsert(fact, collapsed), {}
+        else:
+            old = old or {}
+            years = collapsed.select(fx.order_year().alias("y"))
+            if old:
+                moved = fact.select("row_id", "order_date_key").join(ids, "row_id", "left_semi")
+                years = years.unionByName(moved.select(fx.order_year().alias("y")))
+            touched = {str(r["y"]) for r in years.distinct().collect()}
+            keep = {y: p for y, p in old.items() if y not in touched}
+            rewrite = [p for y, p in old.items() if y in touched]
+            rows = collapsed.select(*fx.FACT_COLUMNS)
+            if rewrite:
+                rows = spark.read.parquet(*rewrite).join(ids, "row_id", "left_anti").unionByName(rows)
+        written = attempt.write_partitioned(
+            model.FACT_TABLE, rows.withColumn(fx.FACT_PARTITION, fx.order_year()), fx.FACT_PARTITION
+        )
+        new_parts = {**keep, **written}
+        path = fact_table_path(spark, attempt, new_parts)
         if audits:
             step_audits.setdefault("fact_summary", []).append(fx.fact_summary(spark.read.parquet(path)))
-        return {model.FACT_TABLE: path}, {}
+        return {model.FACT_TABLE: path}, {model.FACT_TABLE: new_parts}
     finally:
         resolved.unpersist()
 
 
+def fact_table_path(spark: SparkSession, attempt: Attempt, year_folders: dict[str, str]) -> str:
+    """The readable path of a fact table kept as year folders (an empty table when there are none)."""
+    if year_folders:
+        return union_path(list(year_folders.values()))
+    return attempt.write(model.FACT_TABLE, spark.createDataFrame([], FACT_SCHEMA))
+
+
 def batch_dates(feed: DataFrame) -> list[dt.date]:
     """The load dates of a feed, ascending (one row per batch reaches the driver)."""
     return [r["load_date"] for r in feed.select("load_date").distinct().orderBy("load_date").collect()]
