@@ -169,3 +169,22 @@ def test_identical_repeats_collapse_and_replay_changes_nothing(spark):
         for d in sm.DIMENSIONS:
             t = spark.read.parquet(snap.tables[d.name])
             assert t.count() == t.where("is_current").count() == 1
+
+
+def test_correction_moving_a_line_to_another_year_leaves_one_row(spark):
+    df = feed(
+        spark,
+        [
+            (D1, {"order_date": "12/30/2021", "ship_date": "12/31/2021"}),
+            (D1, {"row_id": "7", "order_date": "6/1/2021", "ship_date": "6/2/2021"}),
+            (D2, {"order_date": "1/2/2022", "ship_date": "1/3/2022", "discount": "0.3"}),
+        ],
+    )
+    bulk, loop = load_both(spark, df)
+    for snap in (bulk, loop):
+        rows = sorted(
+            (r["row_id"], r["order_date_key"], r["discount"])
+            for r in spark.read.parquet(snap.tables["fact_sales"]).collect()
+        )
+        assert rows == [("1", 20220102, 0.3), ("7", 20210601, 0.2)]
+    assert sorted(loop.parts["fact_sales"]) == ["2021", "2022"]
