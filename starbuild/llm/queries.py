@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starbuild.llm.byte_bpe import decode_documents, encode_documents
 from starbuild.llm.exact_dedup import find_exact_duplicates
 from starbuild.llm.sharding import shard_documents
 from starbuild.llm.tables import read_table
+from starbuild.llm.token_files import read_token_files, write_token_files
+from starbuild.session import fresh_path
+
+END_OF_DOCUMENT = 1
+
+
+def tokenizer_file(name: str) -> str:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +38,24 @@ def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with identical texts; the newest of each stays."""
     return find_exact_duplicates(read_table(spark, folder, "documents"), keep="largest")
+
+
+def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of all documents, written to a token folder and read from it."""
+    path = fresh_path(spark, "token-files")
+    docs = read_table(spark, folder, "documents")
+    write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    ids = read_token_files(spark, path)
+    return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again."""
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
