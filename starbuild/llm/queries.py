@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.llm.byte_bpe import decode_documents, encode_documents
 from starbuild.llm.exact_dedup import find_exact_duplicates
+from starbuild.llm.mixing import mix_documents
+from starbuild.llm.quality import score_quality, train_quality
 from starbuild.llm.sharding import shard_documents
 from starbuild.llm.tables import read_table
 from starbuild.llm.token_files import read_token_files, write_token_files
 from starbuild.session import fresh_path
 
 END_OF_DOCUMENT = 1
+GOOD_FROM = 0.3
+LANGUAGE_WEIGHTS = {"en": 0.5, "fr": 0.175, "de": 0.175, "es": 0.15}
 
 
 def tokenizer_file(name: str) -> str:
@@ -59,3 +63,24 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def fold(folds: int) -> Column:
+    """A document's fold, by the CRC-32 of its identifier as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model that never sees the labels of the first of five folds."""
+    docs = read_table(spark, folder, "documents")
+    seen = fold(5) != 0
+    model = train_quality(docs.where(seen), read_table(spark, folder, "labels").where(seen))
+    return score_quality(docs, model).select(
+        "doc_id", (~seen).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages reach their target shares, each at least once."""
+    docs = read_table(spark, folder, "documents")
+    return mix_documents(docs, docs, LANGUAGE_WEIGHTS, least=1.0)
