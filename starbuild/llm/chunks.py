@@ -2,8 +2,8 @@
 
 Tokenisers split a text at white space before they do anything else, so a chunk
 that occurs a thousand times in a batch needs to be encoded once. A chunk starts
-at a space that a solid character follows; no token of the split patterns in use
-crosses such a place.
+at a space that a solid character follows, or at a sign that follows a letter; no
+token of the split patterns in use crosses such a place.
 """
 
 from __future__ import annotations
@@ -20,6 +20,16 @@ SLICE_BYTES = 4 << 20
 SOLID = np.ones(256, bool)
 SOLID[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+SIGN = ~LETTER
+SIGN[[*range(0x00, 0x21), *range(ord("0"), ord("9") + 1), *range(0x7F, 0x100)]] = False
+
+#: Capitals as small letters, and white space as spaces.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[ord("A") : ord("Z") + 1] += 32
+PLAIN[0x09:0x0E] = 0x20
+
 
 class Chunks(NamedTuple):
     distinct: pa.Array
@@ -46,11 +56,18 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         start = end
 
 
-def distinct_chunks(texts: pa.Array) -> Chunks:
-    """The distinct chunks, and of each text the numbers of its chunks in order."""
+def distinct_chunks(texts: pa.Array, plain: bool = False) -> Chunks:
+    """The distinct chunks, and of each text the numbers of its chunks in order.
+
+    ``plain`` is for tokenisers that ignore case and the kind of white space.
+    """
     data, offsets = text_bytes(texts)
-    inner = np.flatnonzero((data[:-1] == 0x20) & SOLID[data[1:]])
-    starts = np.union1d(inner, offsets[:-1][np.diff(offsets) > 0])
+    data = PLAIN[data] if plain else data
+    cut = np.zeros(len(data), bool)
+    cut[:-1] = (data[:-1] == 0x20) & SOLID[data[1:]]
+    cut[1:] |= LETTER[data[:-1]] & SIGN[data[1:]]
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(cut)
     ends = np.append(starts, len(data)).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
     coded = chunks.dictionary_encode()

@@ -40,8 +40,10 @@ SAMPLE_DOCUMENTS = 1_000
 SAMPLE_CHARACTERS = 16_384
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 400_000
 KEPT_LENGTH = 64
+JOINED_CHUNKS = 200
+SEPARATOR = "\x01"
 
 
 class ChunkEncoder:
@@ -50,18 +52,34 @@ class ChunkEncoder:
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.chunks: dict[str, list[int]] = {}
 
+    def encode_chunks(self, chunks: list[str]) -> Iterator[list[int]]:
+        """The ids of each chunk; many chunks go to the tokeniser as one text with separators."""
+        joined = [chunks[at : at + JOINED_CHUNKS] for at in range(0, len(chunks), JOINED_CHUNKS)]
+        texts = [f" {SEPARATOR} ".join([*part, ""]) for part in joined]
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = encoding.ids
+            ends = np.flatnonzero(np.array(ids) == self.separator).tolist()
+            yield from (ids[a:b] for a, b in zip([0, *(end + 1 for end in ends)], ends))
+
     def encode(self, texts: pa.Array, end_id: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and where each starts and the last one ends."""
-        chunks = distinct_chunks(texts)
+        chunks = distinct_chunks(texts, plain=True)
         distinct = chunks.distinct.to_pylist()
         if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
-        new = [chunk for chunk in distinct if chunk not in self.chunks]
-        coded = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        own = [self.chunks[chunk] if chunk in self.chunks else coded[chunk] for chunk in distinct]
-        self.chunks.update((chunk, ids) for chunk, ids in coded.items() if len(chunk) <= KEPT_LENGTH)
+        own = [self.chunks.get(chunk) for chunk in distinct]
+        new = [at for at, ids in enumerate(own) if ids is None]
+        apart = [at for at in new if SEPARATOR in distinct[at]]
+        for at in apart:
+            own[at] = self.tokenizer.encode(distinct[at], add_special_tokens=False).ids
+        new = [at for at in new if own[at] is None]
+        for at, ids in zip(new, self.encode_chunks([distinct[at] for at in new])):
+            own[at] = ids
+            if len(distinct[at]) <= KEPT_LENGTH:
+                self.chunks[distinct[at]] = ids
         lengths = np.fromiter(map(len, [*own, [end_id]]), np.int64, len(own) + 1)
         flat = np.fromiter(chain(chain.from_iterable(own), [end_id]), kind, int(lengths.sum()))
         # the end id is one more chunk behind the last of each text
