@@ -24,8 +24,8 @@ from starbuild.llm.words import owners, split_words
 BUCKETS = 1 << 10
 TRAINING_ROWS = 5_000
 STEPS = 300
-MOST_ROUNDS = 30
-TOLERANCE = 1e-4
+MOST_ROUNDS = 12
+TOLERANCE = 1e-3
 
 
 def word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +61,8 @@ def train_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
     found = rows.orderBy(F.xxhash64("text"), "domain").limit(TRAINING_ROWS).toArrow()
     weights, bias = np.zeros((BUCKETS, len(domains)), np.float32), np.zeros(len(domains), np.float32)
     if len(found):
-        shares, _ = word_shares(pa.array(found["text"].to_pylist(), pa.string()))
+        parts = (part for batch in found.to_batches() for part in slices(batch, "text", 1 << 20))
+        shares = np.concatenate([word_shares(part["text"])[0] for part in parts])
         truth = np.array(found["domain"].to_pylist())[:, None] == np.array(domains)
         for _ in range(STEPS):
             error = DomainModel(domains, weights, bias).posteriors(shares) - truth
@@ -92,32 +93,35 @@ def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
 def fit_rates(members: DataFrame, weights: dict[str, float], least: float = 0.0, tokens: float | None = None) -> DataFrame:
     """``members`` with a ``rate`` of at least ``least`` for each document.
 
-    The rates minimise the squared error of the domains' expected tokens, relative
-    to their size. ``weights`` are the domains' target shares in the order of
-    ``posteriors``; ``tokens`` is the target total, by default the smallest at
-    which no domain has to give up tokens. A domain without text stays empty.
+    The rates minimise the squared error of the domains' expected tokens, measured
+    by how domains overlap, so that a step of size one is the right one.
+    ``weights`` are the domains' target shares in the order of ``posteriors``;
+    ``tokens`` is the target total, by default the smallest at which no domain has
+    to give up tokens. A domain without text stays empty.
     """
     shares = np.array(list(weights.values()), float)
     shares = shares / shares.sum()
+    domains = range(len(shares))
+    posterior = [F.col("posteriors")[d] for d in domains]
 
-    def totals(rate: Column) -> np.ndarray:
-        sums = [F.sum(F.col("n_tokens") * rate * F.col("posteriors")[d]) for d in range(len(shares))]
-        return np.array([float(v or 0) for v in members.agg(*sums).first()])
+    def total(*values: Column) -> np.ndarray:
+        sums = members.agg(*[F.sum(F.col("n_tokens") * value) for value in values]).first()
+        return np.array([float(v or 0) for v in sums])
 
-    rate = F.lit(1.0)
-    now = size = totals(rate)
+    overlap = total(*[posterior[a] * posterior[b] for a in domains for b in domains]).reshape(len(shares), -1)
+    size = now = overlap.sum(axis=1)
+    rate = F.lit(max(1.0, least))
     if not size.sum():
-        return members.withColumn("rate", F.lit(max(1.0, least)))
-    size = np.maximum(size, 1e-9 * size.sum())
+        return members.withColumn("rate", rate)
     present = shares > 0
     target = shares * (tokens or (size[present] / shares[present]).max())
+    inverse = np.linalg.pinv(overlap, rcond=1e-6)
     for _ in range(MOST_ROUNDS):
-        error = (now - target) / size
         if (np.abs(now - target) <= TOLERANCE * target.sum()).all():
             break
-        step = sum((F.col("posteriors")[d] * float(e) for d, e in enumerate(error)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate - step)
-        now = totals(rate)
+        slope = inverse @ (now - target)
+        rate = F.greatest(F.lit(float(least)), rate - sum(p * float(s) for p, s in zip(posterior, slope)))
+        now = total(*[rate * p for p in posterior])
     return members.withColumn("rate", rate)
 
 

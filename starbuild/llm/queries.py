@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starbuild.llm.byte_bpe import decode_documents, encode_documents
 from starbuild.llm.exact_dedup import find_exact_duplicates
+from starbuild.llm.language_model import score_texts
 from starbuild.llm.mixing import mix_documents
+from starbuild.llm.ngram_join import find_near_duplicates
 from starbuild.llm.quality import score_quality, train_quality
 from starbuild.llm.sharding import shard_documents
 from starbuild.llm.tables import read_table
@@ -84,3 +86,13 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that the languages reach their target shares, each at least once."""
     docs = read_table(spark, folder, "documents")
     return mix_documents(docs, docs, LANGUAGE_WEIGHTS, least=1.0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents chained by five-word shingles that three quarters or more of both share."""
+    return find_near_duplicates(read_table(spark, folder, "documents"), size=5, percent=75)
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of six folds in seven."""
+    return score_texts(read_table(spark, folder, "documents"), held=fold(7) == 2)
