@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.llm.byte_bpe import decode_documents, encode_documents
+from starbuild.llm.cover_tree import find_near_vectors
 from starbuild.llm.exact_dedup import find_exact_duplicates
+from starbuild.llm.html_text import extract_text
 from starbuild.llm.language_model import score_texts
 from starbuild.llm.mixing import mix_documents
 from starbuild.llm.ngram_join import find_near_duplicates
@@ -96,3 +98,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a model of six folds in seven."""
     return score_texts(read_table(spark, folder, "documents"), held=fold(7) == 2)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read_table(spark, folder, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings chained by a cosine of 0.95 or more."""
+    return find_near_vectors(read_table(spark, folder, "embeddings"), cosine=0.95)
