@@ -118,6 +118,10 @@ def blocks(page: str) -> Iterator[Block]:
     yield from flush()
 
 
+def text_mark(block: Block) -> int:
+    return zlib.crc32(block.text.encode("utf-8", "replace"))
+
+
 def wrapper_of(page: list[Block]) -> dict:
     """A page as a wrapper: nested elements in order, repeated neighbours as one."""
     root: dict = {"pages": 1, "parts": []}
@@ -127,8 +131,7 @@ def wrapper_of(page: list[Block]) -> dict:
             if not node["parts"] or node["parts"][-1]["name"] != name:
                 node["parts"].append({"name": name, "pages": 1, "parts": []})
             node = node["parts"][-1]
-        mark = zlib.crc32(block.text.encode("utf-8", "replace"))
-        node["slot"] = mark if "slot" not in node else None
+        node.setdefault("texts", []).append(text_mark(block))
     return root
 
 
@@ -136,12 +139,12 @@ def align(one: dict, two: dict) -> dict:
     """The wrapper that matches what either wrapper matches.
 
     Parts with the same name in the same order are aligned; a part that only one
-    side has becomes optional, which shows in its smaller number of pages. A text
-    that differs becomes an open slot.
+    side has becomes optional, which shows in its smaller number of pages. Of the
+    texts, those that both sides have stay; all others fill open slots.
     """
-    out = {**one, "pages": one["pages"] + two["pages"], "parts": []}
-    if "slot" in one or "slot" in two:
-        out["slot"] = one["slot"] if one.get("slot", 0) == two.get("slot", 1) else None
+    shared = set(two.get("texts", ()))
+    texts = [mark for mark in one.get("texts", ()) if mark in shared]
+    out = {"name": one.get("name"), "pages": one["pages"] + two["pages"], "parts": [], "texts": texts}
     left, right = one["parts"], two["parts"]
     matcher = SequenceMatcher(None, [p["name"] for p in left], [p["name"] for p in right], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
@@ -168,15 +171,15 @@ def fold(parts: list[dict]) -> list[dict]:
 def host_rule(wrapper: dict) -> dict:
     """Where a host keeps its articles, and the texts of its template.
 
-    ``article`` is the element that holds them on most pages, or none. A slot with
-    the same text on every page of the host belongs to the template.
+    ``article`` is the element that holds them on most pages, or none. A text that
+    every page of the host has in the same place belongs to the template.
     """
     holders = dict.fromkeys(ARTICLE, 0)
     template: list[int] = []
 
     def visit(node: dict) -> None:
-        if node.get("slot") and node["pages"] == wrapper["pages"] >= TEMPLATE_PAGES:
-            template.append(node["slot"])
+        if node["pages"] == wrapper["pages"] >= TEMPLATE_PAGES:
+            template.extend(node.get("texts", ()))
         for part in node["parts"]:
             if part["name"] in holders:
                 holders[part["name"]] += part["pages"]
@@ -189,13 +192,14 @@ def host_rule(wrapper: dict) -> dict:
 
 
 def main_text(page: list[Block], rule: dict) -> str:
-    """The article's blocks, joined by line feeds."""
+    """The article's blocks, joined by line feeds; a page of template text alone keeps it."""
     kept = [b for b in page if not any(name.endswith("!") for name in b.path)]
     for name in dict.fromkeys([rule["article"], *ARTICLE]):
         if name and (inside := [b for b in kept if name in b.path]):
             return "\n".join(b.text for b in inside)
     template = set(rule["template"])
-    return "\n".join(b.text for b in kept if zlib.crc32(b.text.encode("utf-8", "replace")) not in template)
+    own = [b for b in kept if text_mark(b) not in template]
+    return "\n".join(b.text for b in own or kept)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
