@@ -47,24 +47,6 @@ def total(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, sums, place
 
 
-def sums_for_units(packed: DataFrame) -> DataFrame:
-    """For each packed row the corpus-wide sums of its keys, as ``totals``.
-
-    One more row for each range, with the unit -1, has the sums of all its
-    distinct keys.
-    """
-
-    def add(group: pa.Table) -> pa.Table:
-        _, sums, place = total(group)
-        ends = np.cumsum([len(k) // 8 for k in group["keys"].to_pylist()])
-        own = [sums[part].tobytes() for part in np.split(place, ends[:-1])]
-        units = [*group["unit"].to_pylist(), -1]
-        ranges = [group["range"][0].as_py()] * len(units)
-        return pa.table({"unit": units, "range": pa.array(ranges, pa.int32()), "totals": [*own, sums.tobytes()]})
-
-    return packed.groupBy("range").applyInArrow(add, "unit long, range int, totals binary")
-
-
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for at in range(len(batch)):
