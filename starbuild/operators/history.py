@@ -107,7 +107,7 @@ def history_versions(resolved: DataFrame, spec: DimensionSpec) -> DataFrame:
 def keyed_history(resolved: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, int]:
     """The dimension table (all versions with surrogate keys) and its highest key."""
     versions = history_versions(resolved, spec)
-    keyed, top = assign_surrogate_keys(versions, spec.key, 0)
+    keyed, top = assign_surrogate_keys(versions, spec.key, 0, [*spec.value_columns, "eff_start_date", "eff_end_date"])
     return keyed.select(*spec.columns), top
 
 

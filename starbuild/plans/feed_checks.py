@@ -201,12 +201,11 @@ def schema_conform_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_feed(spark, data_dir)
     checks = [
-        rule_violations(members(feed, spec, ["load_date"]), spec.name, spec.max_length, spec.not_null, ["load_date"])
+        rule_violations(members(feed, spec, ["load_date"]), spec.name, spec.max_length, spec.not_null)
         for spec in sm.DIMENSIONS
     ]
     lines = feed.where(F.col("row_id").isNotNull()).select(
-        "load_date", *[trimmed(c).alias(c) for c in ["row_id", "order_id", "sales", "quantity", "discount", "profit"]]
+        *[trimmed(c).alias(c) for c in ["row_id", "order_id", "sales", "quantity", "discount", "profit"]]
     )
-    checks.append(rule_violations(lines, sm.FACT_TABLE, sm.FACT_MAX_LENGTH, sm.FACT_NOT_NULL, ["load_date"]))
-    report = union_all(checks)
-    return report.groupBy("table_name", "column_name", "rule").agg(F.sum("violations").cast("long").alias("violations"))
+    checks.append(rule_violations(lines, sm.FACT_TABLE, sm.FACT_MAX_LENGTH, sm.FACT_NOT_NULL))
+    return union_all(checks)

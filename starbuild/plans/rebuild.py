@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starbuild.operators import facts as fx
 from starbuild.operators.conform import ConformanceError
 from starbuild.operators.history import keyed_history, resolve_parent_as_of
-from starbuild.functions.typing import try_double, try_us_date
+from starbuild.functions.typing import try_double, try_rounded_long, try_us_date
 from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
 from starbuild.plans.store import Snapshot, SnapshotStore
@@ -65,7 +65,8 @@ def batch_rule_checks(feed: DataFrame) -> DataFrame:
     for col in DATE_COLUMNS:
         checks.append((f"unreadable {col}", line & F.col(col).isNotNull() & try_us_date(col).isNull()))
     for col in MEASURE_COLUMNS:
-        checks.append((f"unreadable {col}", line & F.col(col).isNotNull() & try_double(col).isNull()))
+        typed = try_rounded_long if col == "quantity" else try_double
+        checks.append((f"unreadable {col}", line & F.col(col).isNotNull() & typed(col).isNull()))
     return feed.groupBy("load_date").agg(*[F.count_if(c).alias(name) for name, c in checks])
 
 
