@@ -2,30 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starbuild.operators.staging import stage_sales
 from starbuild.plans import sales_model as sm
 from starbuild.plans.store import Snapshot, SnapshotStore
 from starbuild.plans.warehouse import model_store
 
 
-def feed_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/sales_feed.parquet"
+#: The landed feeds of a folder: the quarterly batches, and with them the correction batches loaded in between.
+QUARTERLY = ("sales_feed",)
+WITH_CORRECTIONS = ("sales_feed", "correction_feed")
+
+
+def feed_paths(data_dir: str, feeds: tuple[str, ...] = QUARTERLY) -> list[str]:
+    return [f"{data_dir.rstrip('/')}/{name}.parquet" for name in feeds]
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(feed_path(data_dir))
+def read_feed(spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = QUARTERLY) -> DataFrame:
+    return spark.read.parquet(*feed_paths(data_dir, feeds))
 
 
 class Model:
-    """The latest published snapshot of the model built from a folder's feed."""
+    """The latest published snapshot of the model built from a folder's feeds."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        feeds: tuple[str, ...] = QUARTERLY,
+        store: SnapshotStore | None = None,
+    ):
+        store = store or model_store(spark, *feed_paths(data_dir, feeds))
+        self._open(spark, lambda: read_feed(spark, data_dir, feeds), store.latest())
+        self.store = store
+
+    @classmethod
+    def of(cls, feed: DataFrame, snapshot: Snapshot) -> Model:
+        """The tables of a snapshot, published or not, and the feed they were built from."""
+        model = cls.__new__(cls)
+        model._open(feed.sparkSession, lambda: feed, snapshot)
+        return model
+
+    def _open(self, spark: SparkSession, read: Callable[[], DataFrame], snapshot: Snapshot) -> None:
+        self.spark, self._read, self.snapshot = spark, read, snapshot
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: SnapshotStore | None = None):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.store = store or model_store(spark, feed_path(data_dir))
-        self.snapshot: Snapshot = self.store.latest()
+    @property
+    def feed(self) -> DataFrame:
+        """The landed rows of every batch."""
+        return self._read()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.snapshot.tables[name])
@@ -37,11 +65,13 @@ class Model:
     def fact(self) -> DataFrame:
         return self.table(sm.FACT_TABLE)
 
+    def load_dates(self) -> DataFrame:
+        """The load date of every batch."""
+        return self.feed.select("load_date").distinct()
+
     def staged_lines(self) -> DataFrame:
         """Typed sales lines of every batch of the feed (``load_date`` kept)."""
-        from starbuild.operators.staging import stage_sales
-
-        return stage_sales(read_feed(self.spark, self.data_dir), keep=["load_date"])
+        return stage_sales(self.feed, keep=["load_date"])
 
     def resolved_lines(self) -> DataFrame:
         """Collapsed resolved lines of every batch (``load_date`` + fact columns)."""
@@ -53,37 +83,30 @@ def named(dim: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
     return dim.select(F.col(key), *[F.col(src).alias(dst) for src, dst in cols.items()])
 
 
-def fact_with_category(m: Model) -> DataFrame:
-    """Fact rows with product_id and category_name reached through stored keys."""
-    prod = named(m.dim("product"), "product_key", {"product_id": "product_id", "subcategory_key": "_sk"})
-    sub = named(m.dim("subcategory"), "subcategory_key", {"category_key": "_ck"}).withColumnRenamed(
-        "subcategory_key", "_sk"
-    )
-    cat = named(m.dim("category"), "category_key", {"category_name": "category_name"}).withColumnRenamed(
-        "category_key", "_ck"
-    )
-    return m.fact.join(prod, "product_key").join(sub, "_sk").join(cat, "_ck").drop("_sk", "_ck")
-
-
-def fact_with_geography(m: Model) -> DataFrame:
-    """Fact rows with country and region names reached through stored keys."""
-    city = named(m.dim("city"), "city_key", {"state_key": "_stk"})
-    state = named(m.dim("state"), "state_key", {"region_key": "_rk"}).withColumnRenamed("state_key", "_stk")
-    region = named(m.dim("region"), "region_key", {"region_name": "region_name", "country_key": "_ck"}).withColumnRenamed(
-        "region_key", "_rk"
-    )
-    country = named(m.dim("country"), "country_key", {"country_name": "country_name"}).withColumnRenamed(
-        "country_key", "_ck"
-    )
-    return m.fact.join(city, "city_key").join(state, "_stk").join(region, "_rk").join(country, "_ck").drop(
-        "_stk", "_rk", "_ck"
-    )
-
-
-def fact_with_customer(m: Model) -> DataFrame:
-    """Fact rows with customer_id and segment_name reached through stored keys."""
-    cust = named(m.dim("customer"), "customer_key", {"customer_id": "customer_id", "segment_key": "_sgk"})
-    seg = named(m.dim("segment"), "segment_key", {"segment_name": "segment_name"}).withColumnRenamed(
-        "segment_key", "_sgk"
-    )
-    return m.fact.join(cust, "customer_key").join(seg, "_sgk").drop("_sgk")
+def with_parents(m: Model, name: str) -> DataFrame:
+    """Every version of a dimension with the columns of the parent rows its keys name, up to the top.
+
+    Validity columns are those of the dimension itself.
+    """
+    spec = sm.DIMENSION_BY_NAME[name]
+    out = m.dim(name)
+    while spec.parent is not None:
+        parent = sm.DIMENSION_BY_NAME[spec.parent.dimension]
+        out = out.join(m.dim(parent.name).select(parent.key, *parent.value_columns), parent.key)
+        spec = parent
+    return out
+
+
+def fact_totals(fact: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows and summed measures of the fact table for each value of ``keys``.
+
+    Grouping by surrogate keys first leaves few rows to join to a dimension, and a
+    customer with very many lines is summed before anything is shuffled.
+    """
+    measures = ("quantity", "sales", "discount_amount", "revenue", "profit")
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("fact_rows"), *[F.sum(c).alias(c) for c in measures])
+
+
+def summed(totals: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Totals added up to coarser groups."""
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])

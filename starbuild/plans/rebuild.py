@@ -17,12 +17,14 @@ published, and the error is raised for that batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.operators import facts as fx
+from starbuild.operators.calendar import calendar
 from starbuild.operators.conform import ConformanceError
 from starbuild.operators.history import keyed_history, resolve_parent_as_of
 from starbuild.functions.typing import try_double, try_rounded_long, try_us_date
@@ -136,19 +138,32 @@ def resolved_lines(spark: SparkSession, typed: DataFrame, paths: dict[str, str])
     return fx.resolve_fact_keys_as_of(typed, histories, (model.CALENDAR_START, model.CALENDAR_END))
 
 
-def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snapshot:
-    """Build every batch of ``feed`` into a new snapshot of ``store`` and publish it."""
+def rebuild(
+    spark: SparkSession,
+    store: SnapshotStore,
+    feed: DataFrame,
+    audit: Callable[[Snapshot], DataFrame] | None = None,
+) -> Snapshot:
+    """Build every batch of ``feed`` into a new snapshot of ``store`` and publish it.
+
+    ``audit`` derives a table from the finished tables; it is written before the
+    snapshot is published and belongs to it as ``audits["log"]``. When a batch
+    fails, the earlier ones are published with theirs.
+    """
     feed = feed.select("load_date", *FEED_COLUMNS)
     dates, failure = check_batches(feed)
     if not dates:
         raise NoInputError("the feed has no rows")
     if failure is not None:
-        return _publish_before(spark, store, feed, failure[0], failure[1], ConformanceError)
+        return _publish_before(spark, store, feed, failure[0], failure[1], ConformanceError, audit)
 
     attempt = store.new_attempt(dates[-1])
     # Every value is known to be readable, so typed lines are derived on the fly.
     typed = stage_sales(feed, keep=["load_date"])
     paths, keys = build_histories(spark, feed, attempt.write)
+    paths[model.CALENDAR_TABLE] = attempt.write(
+        model.CALENDAR_TABLE, calendar(spark, model.CALENDAR_START, model.CALENDAR_END).coalesce(1)
+    )
 
     # One shuffle by row id serves collapsing, the conflict check and the
     # latest line per row id: all three group by row id (plus other columns).
@@ -161,7 +176,7 @@ def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snaps
         )
         if conflict is not None and conflict["d"] is not None:
             return _publish_before(
-                spark, store, feed, conflict["d"], "row id with different resolved lines", fx.RowIdConflict
+                spark, store, feed, conflict["d"], "row id with different resolved lines", fx.RowIdConflict, audit
             )
         fact = fx.latest_per_key(collapsed).withColumn(fx.FACT_PARTITION, fx.order_year())
         years = attempt.write_partitioned(model.FACT_TABLE, fact, fx.FACT_PARTITION)
@@ -173,12 +188,14 @@ def rebuild(spark: SparkSession, store: SnapshotStore, feed: DataFrame) -> Snaps
         seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys, parts={model.FACT_TABLE: years}
     )
     snap.audits = {"resolved": [collapsed_path]}
+    if audit is not None:
+        snap.audits["log"] = [attempt.write("audit_log", audit(snap))]
     store.publish(snap)
     return snap
 
 
-def _publish_before(spark, store, feed, bad_date, reason, error_type):
+def _publish_before(spark, store, feed, bad_date, reason, error_type, audit):
     earlier = feed.where(F.col("load_date") < F.lit(bad_date))
-    published = rebuild(spark, store, earlier) if not earlier.isEmpty() else None
+    published = rebuild(spark, store, earlier, audit) if not earlier.isEmpty() else None
     err = BatchFailed(bad_date, reason, published)
     raise err from error_type(reason)

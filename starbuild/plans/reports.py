@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starbuild.functions.typing import date_from_key
 from starbuild.operators.history import valid_at
 from starbuild.plans import sales_model as sm
-from starbuild.plans.model import Model, fact_with_category, fact_with_customer, fact_with_geography, named
+from starbuild.plans.model import Model, fact_totals, named, summed, with_parents
 
 
 def _year(k: str = "order_date_key"):
@@ -29,28 +29,28 @@ def _month(k: str = "order_date_key"):
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, revenue and profit per product category."""
-    f = fact_with_category(Model(spark, data_dir))
-    return f.groupBy("category_name").agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
-    )
+    m = Model(spark, data_dir)
+    totals = fact_totals(m.fact, "product_key").join(with_parents(m, "product"), "product_key")
+    return summed(totals, ["category_name"], ["fact_rows", "revenue", "profit"])
 
 
 def revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, quantity, revenue and profit per country, region and order month."""
-    f = fact_with_geography(Model(spark, data_dir))
-    return f.groupBy("country_name", "region_name", _year().alias("year"), _month().alias("month")).agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
+    m = Model(spark, data_dir)
+    totals = fact_totals(m.fact, "city_key", _year().alias("year"), _month().alias("month"))
+    return summed(
+        totals.join(with_parents(m, "city"), "city_key"),
+        ["country_name", "region_name", "year", "month"],
+        ["fact_rows", "quantity", "revenue", "profit"],
     )
 
 
 def revenue_by_segment_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, distinct customers, revenue and profit per segment and order year."""
-    f = fact_with_customer(Model(spark, data_dir))
-    return f.groupBy("segment_name", _year().alias("year")).agg(
-        F.count(F.lit(1)).alias("fact_rows"),
+    m = Model(spark, data_dir)
+    totals = fact_totals(m.fact, "customer_key", _year().alias("year")).join(with_parents(m, "customer"), "customer_key")
+    return totals.groupBy("segment_name", "year").agg(
+        F.sum("fact_rows").alias("fact_rows"),
         F.countDistinct("customer_id").alias("customers"),
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
@@ -71,16 +71,11 @@ def ship_mode_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _customer_totals(m: Model) -> DataFrame:
-    cust = named(m.dim("customer"), "customer_key", {"customer_id": "customer_id"})
-    return m.fact.join(cust, "customer_key")
-
-
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k customer ids (all versions together) with the highest revenue."""
-    totals = _customer_totals(Model(spark, data_dir)).groupBy("customer_id").agg(
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("fact_rows")
-    )
+    m = Model(spark, data_dir)
+    by_version = fact_totals(m.fact, "customer_key").join(m.dim("customer"), "customer_key")
+    totals = summed(by_version, ["customer_id"], ["revenue", "fact_rows"])
     top = totals.orderBy(F.desc("revenue"), F.asc("customer_id")).limit(k)
     w = Window.orderBy(F.desc("revenue"), F.asc("customer_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "revenue", "fact_rows")
@@ -93,10 +88,9 @@ def top_products_by_profit_per_category(spark: SparkSession, data_dir: str, k: i
     partition before the shuffle (window group limit), so a large category
     never moves whole.
     """
-    f = fact_with_category(Model(spark, data_dir))
-    totals = f.groupBy("category_name", "product_id").agg(
-        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("fact_rows")
-    )
+    m = Model(spark, data_dir)
+    by_version = fact_totals(m.fact, "product_key").join(with_parents(m, "product"), "product_key")
+    totals = summed(by_version, ["category_name", "product_id"], ["profit", "fact_rows"])
     w = Window.partitionBy("category_name").orderBy(F.desc("profit"), F.asc("product_id"))
     return (
         totals.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -107,14 +101,21 @@ def top_products_by_profit_per_category(spark: SparkSession, data_dir: str, k: i
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer id: orders, lines, revenue, profit, first and last order date."""
-    f = _customer_totals(Model(spark, data_dir))
-    return f.groupBy("customer_id").agg(
-        F.countDistinct("order_id").alias("orders"),
+    m = Model(spark, data_dir)
+    orders = m.fact.groupBy("customer_key", "order_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
-        date_from_key(F.min("order_date_key")).alias("first_order_date"),
-        date_from_key(F.max("order_date_key")).alias("last_order_date"),
+        F.min("order_date_key").alias("_first"),
+        F.max("order_date_key").alias("_last"),
+    )
+    return orders.join(m.dim("customer").select("customer_key", "customer_id"), "customer_key").groupBy("customer_id").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("fact_rows").alias("fact_rows"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"),
+        date_from_key(F.min("_first")).alias("first_order_date"),
+        date_from_key(F.max("_last")).alias("last_order_date"),
     )
 
 
@@ -148,10 +149,9 @@ def monthly_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and order year: gross sales, discount given, revenue kept, discount share."""
-    f = fact_with_category(Model(spark, data_dir))
-    agg = f.groupBy("category_name", _year().alias("year")).agg(
-        F.sum("sales").alias("sales"), F.sum("discount_amount").alias("discount_amount"), F.sum("revenue").alias("revenue")
-    )
+    m = Model(spark, data_dir)
+    totals = fact_totals(m.fact, "product_key", _year().alias("year")).join(with_parents(m, "product"), "product_key")
+    agg = summed(totals, ["category_name", "year"], ["sales", "discount_amount", "revenue"])
     share = F.when(F.col("sales") != 0, F.col("discount_amount") / F.col("sales"))
     return agg.select("category_name", "year", "sales", "discount_amount", "revenue", share.alias("discount_share"))
 
@@ -227,15 +227,15 @@ def sales_by_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = Model(spark, data_dir)
     cust = named(m.dim("customer"), "customer_key", {"customer_id": "customer_id"})
-    lines = m.fact.join(cust, "customer_key").select(
-        "customer_id", date_from_key("order_date_key").alias("_od"), "revenue"
+    lines = fact_totals(m.fact, "customer_key", "order_date_key").join(cust, "customer_key").select(
+        "customer_id", date_from_key("order_date_key").alias("_od"), "fact_rows", "revenue"
     )
     v = _customer_versions(m).select(
         F.col("customer_id").alias("_cid"), "segment_name", F.col("eff_start_date").alias("_s"), F.col("eff_end_date").alias("_e")
     )
     cond = (lines["customer_id"] == v["_cid"]) & valid_at(v["_s"], v["_e"], lines["_od"])
     j = lines.join(v, cond, "left")
-    return j.groupBy("segment_name").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("revenue").alias("revenue"))
+    return j.groupBy("segment_name").agg(F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").alias("revenue"))
 
 
 def product_hierarchy_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,10 +274,8 @@ def geography_hierarchy_current(spark: SparkSession, data_dir: str) -> DataFrame
 def negative_profit_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids whose total profit is below zero."""
     m = Model(spark, data_dir)
-    prod = named(m.dim("product"), "product_key", {"product_id": "product_id"})
-    totals = m.fact.join(prod, "product_key").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
-    )
+    by_version = fact_totals(m.fact, "product_key").join(m.dim("product"), "product_key")
+    totals = summed(by_version, ["product_id"], ["fact_rows", "revenue", "profit"])
     return totals.where(F.col("profit") < 0)
 
 
@@ -355,9 +353,11 @@ def fact_fk_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         ("ship_date_key", cal.select(F.col("date_key").alias("ship_date_key"))),
     ]
     frames = [
-        f.select(col).join(keys.distinct(), col, "left_anti").agg(F.count(F.lit(1)).alias("dangling_rows")).select(
-            F.lit(col).alias("foreign_key"), "dangling_rows"
-        )
+        f.groupBy(col)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(keys, col, "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dangling_rows"))
+        .select(F.lit(col).alias("foreign_key"), "dangling_rows")
         for col, keys in targets
     ]
     return _union(frames)
@@ -390,9 +390,14 @@ def facts_on_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         d = sm.DIMENSION_BY_NAME[name]
         flags = m.dim(name).select(d.key, F.col("is_current").alias("_c"))
         frames.append(
-            f.select(d.key).join(flags, d.key, "left").agg(
-                F.count(F.lit(1)).alias("fact_rows"), F.count_if(F.col("_c") == F.lit(False)).alias("on_expired")
-            ).select(F.lit(name).alias("dimension"), "*")
+            f.groupBy(d.key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(flags, d.key, "left")
+            .agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("fact_rows"),
+                F.coalesce(F.sum(F.when(~F.col("_c"), F.col("n"))), F.lit(0)).cast("long").alias("on_expired"),
+            )
+            .select(F.lit(name).alias("dimension"), "*")
         )
     return _union(frames)
 
@@ -405,7 +410,8 @@ def approx_revenue_quantiles_by_category(spark: SparkSession, data_dir: str) ->
     error at n/10000, well inside one percent of n, and every result is an
     actual revenue value.
     """
-    f = fact_with_category(Model(spark, data_dir))
+    m = Model(spark, data_dir)
+    f = m.fact.join(with_parents(m, "product").select("product_key", "category_name"), "product_key")
     q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], 10000)
     agg = f.groupBy("category_name").agg(F.count(F.lit(1)).alias("fact_rows"), q.alias("_q"))
     return agg.select(

@@ -114,7 +114,8 @@ TABLES = [d.name for d in DIMENSIONS] + [FACT_TABLE]
 FACT_MAX_LENGTH = {"row_id": 50, "order_id": 50}
 FACT_NOT_NULL = ("order_id", "sales", "quantity", "discount", "profit")
 
-# Calendar range of the fact date lookups.
+# The calendar is published with the model and covers the fact's date lookups.
+CALENDAR_TABLE = "calendar"
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.operators import facts as fx
+from starbuild.operators.calendar import calendar
 from starbuild.operators.conform import ConformanceError
 from starbuild.operators.facts import FACT_SCHEMA, union_all
 from starbuild.operators.scd2 import change_counts, current_rows, empty_dimension, resolve_parent, scd2_apply
@@ -139,6 +140,9 @@ def load_batch(
                 for kind, p in rec.get("audits", {}).items():
                     audit_paths.setdefault(kind, []).append(p)
         typed_rows = spark.read.parquet(outputs["stage_sales"])
+        if model.CALENDAR_TABLE not in paths:
+            days = calendar(spark, model.CALENDAR_START, model.CALENDAR_END).coalesce(1)
+            paths[model.CALENDAR_TABLE] = attempt.write(model.CALENDAR_TABLE, days)
 
         for step in model.STEPS[start:]:
             step_audits: dict[str, list[DataFrame]] = {}
@@ -320,8 +324,8 @@ def _code_version() -> str:
     return h.hexdigest()[:12]
 
 
-def model_store(spark: SparkSession, feed_path: str) -> SnapshotStore:
-    """The store holding the model of every batch of a feed, built when missing.
+def model_store(spark: SparkSession, *feed_paths: str) -> SnapshotStore:
+    """The store holding the model of every batch of the feeds, built when missing.
 
     The store lives below the shared working folder under a name derived from
     the feed files (path, length, modification time) and this code, so every
@@ -333,11 +337,12 @@ def model_store(spark: SparkSession, feed_path: str) -> SnapshotStore:
     from starbuild.plans.rebuild import rebuild
 
     tag = spark.conf.get("spark.starbuild.modelTag", "") or ""
-    ident = hashlib.sha1((file_fingerprint(spark, feed_path) + _code_version() + tag).encode()).hexdigest()[:16]
+    files = "".join(file_fingerprint(spark, path) for path in feed_paths)
+    ident = hashlib.sha1((files + _code_version() + tag).encode()).hexdigest()[:16]
     store = SnapshotStore(spark, work_path(spark, "starbuild-models", ident))
     if store.latest().seq == 0:
         try:
-            rebuild(spark, store, spark.read.parquet(feed_path))
+            rebuild(spark, store, spark.read.parquet(*feed_paths))
         except AlreadyPublished:
             pass  # another session published the same model first; its snapshot is used
     return store
