@@ -76,6 +76,11 @@ def load(rows, audits=None):
             table = dims[spec.name]
             nk = spec.natural_key
             audits[("batch_members", day, spec.name)] = (len(members), len(resolved))
+            if spec.parent is not None:
+                p = sm.DIMENSION_BY_NAME[spec.parent.dimension]
+                parents = {row[p.natural_key] for row in dims[p.name] if row["is_current"]} - {None}
+                own = [dict(zip(names, m)) for m in members]
+                audits[("orphans", day, spec.name)] = [m for m in own if m[spec.parent.name_column] not in parents]
             if spec.name in ("product", "customer"):
                 p = sm.DIMENSION_BY_NAME[spec.parent.dimension]
                 relation = "product_subcategory" if spec.name == "product" else "customer_segment"
@@ -112,6 +117,7 @@ def load(rows, audits=None):
             if r["row_id"] is None:
                 continue
             source_rows += 1
+            audits.setdefault(("sent", trim(r["row_id"])), []).append((day, r))
             od, sd = us_date(r["order_date"]), us_date(r["ship_date"])
             cur = {
                 "customer": any(c["is_current"] and eq(c["customer_id"], trim(r["customer_id"])) for c in dims["customer"]),
@@ -126,6 +132,7 @@ def load(rows, audits=None):
             }
             for n, hit in cur.items():
                 unmatched[n] += 0 if hit else 1
+                audits[("missed", day, trim(r["row_id"]), n)] = audits.get(("missed", day, trim(r["row_id"]), n), False) or not hit
             sales, disc, profit = num(r["sales"]), num(r["discount"]), num(r["profit"])
             qty = half_away(num(r["quantity"]))
             if od is None or sd is None or not (CAL[0] <= od <= CAL[1]) or not (CAL[0] <= sd <= CAL[1]):
@@ -153,6 +160,7 @@ def load(rows, audits=None):
                                     profit,
                                 )
                             )
+        audits[("resolved", day)] = [dict(zip(sm_fact_columns(), line)) for line in lines]
         ids = [line[0] for line in lines]
         if len(ids) != len(set(ids)):
             raise ValueError(f"row id conflict in batch {day}")
@@ -182,3 +190,23 @@ def sm_fact_columns():
     from starbuild.operators.facts import FACT_COLUMNS
 
     return FACT_COLUMNS
+
+
+def wide_rows(dims, lines):
+    """Fact rows with the columns of every dimension row that their keys name, directly or through parents."""
+    by_key = {d.name: {row[d.key]: row for row in dims[d.name]} for d in sm.DIMENSIONS}
+    out = []
+    for line in lines:
+        row = dict(line)
+        for name in ("customer", "product", "city", "ship_mode"):
+            while name is not None:
+                spec = sm.DIMENSION_BY_NAME[name]
+                version = by_key[name][row[spec.key]]
+                row.update({c: version[c] for c in spec.value_columns})
+                row[f"{name}_current"] = version["is_current"]
+                name = spec.parent.dimension if spec.parent else None
+        for kind in ("order", "ship"):
+            k = row[f"{kind}_date_key"]
+            row[f"{kind}_date"] = dt.date(k // 10000, k // 100 % 100, k % 100)
+        out.append(row)
+    return out
