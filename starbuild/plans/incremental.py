@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from starbuild.operators.facts import FACT_COLUMNS, union_all
 from starbuild.plans import sales_model as sm
-from starbuild.plans.rebuild import rebuild
+from starbuild.plans.conflicts import MemberConflict, conflicting_members
+from starbuild.plans.rebuild import BatchFailed, rebuild
 from starbuild.plans.store import Snapshot, SnapshotStore
 from starbuild.plans.warehouse import StopRequested, batch_dates, load_batch, table_counts
 from starbuild.plans.model import read_feed
@@ -70,6 +71,24 @@ def failed_batch_rollback(spark: SparkSession, feed: DataFrame) -> DataFrame:
     return sizes(spark, store.latest())
 
 
+def refused_members(spark: SparkSession, feed: DataFrame) -> DataFrame:
+    """Load the batches up to the first with two variants of a dimension key; return that batch's conflicting keys.
+
+    Tables stay as after the batch before. Without a conflict all batches load and
+    no key is returned.
+    """
+    store = SnapshotStore(spark, fresh_path(spark, "strict"))
+    conflicts = conflicting_members(feed)
+    try:
+        rebuild(spark, store, feed, refuse_variants=True)
+    except BatchFailed as failure:
+        if not isinstance(failure.__cause__, MemberConflict):
+            raise
+        log.warning("%s", failure)
+        return conflicts.where(F.col("load_date") == F.lit(failure.load_date))
+    return conflicts.where(F.lit(False))
+
+
 def replay_batch(spark: SparkSession, feed: DataFrame) -> DataFrame:
     """Load every batch, then apply the last batch again one day later; compare each table."""
     dates = batch_dates(feed)

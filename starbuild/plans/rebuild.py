@@ -30,6 +30,7 @@ from starbuild.operators.history import keyed_history, resolve_parent_as_of
 from starbuild.functions.typing import try_double, try_rounded_long, try_us_date
 from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
+from starbuild.plans.conflicts import MemberConflict, first_conflict
 from starbuild.plans.store import Snapshot, SnapshotStore
 from starbuild.plans.warehouse import NoInputError, fact_table_path
 
@@ -143,17 +144,22 @@ def rebuild(
     store: SnapshotStore,
     feed: DataFrame,
     audit: Callable[[Snapshot], DataFrame] | None = None,
+    refuse_variants: bool = False,
 ) -> Snapshot:
     """Build every batch of ``feed`` into a new snapshot of ``store`` and publish it.
 
     ``audit`` derives a table from the finished tables; it is written before the
     snapshot is published and belongs to it as ``audits["log"]``. When a batch
-    fails, the earlier ones are published with theirs.
+    fails, the earlier ones are published with theirs. ``refuse_variants`` fails a
+    batch that holds two variants of one dimension key.
     """
     feed = feed.select("load_date", *FEED_COLUMNS)
     dates, failure = check_batches(feed)
     if not dates:
         raise NoInputError("the feed has no rows")
+    conflict = first_conflict(feed) if refuse_variants else None
+    if conflict is not None and (failure is None or conflict[0] < failure[0]):
+        return _publish_before(spark, store, feed, *conflict, MemberConflict, audit)
     if failure is not None:
         return _publish_before(spark, store, feed, failure[0], failure[1], ConformanceError, audit)
 
@@ -187,6 +193,7 @@ def rebuild(
     snap = Snapshot(
         seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys, parts={model.FACT_TABLE: years}
     )
+    snap.dates = [day.isoformat() for day in dates]
     snap.audits = {"resolved": [collapsed_path]}
     if audit is not None:
         snap.audits["log"] = [attempt.write("audit_log", audit(snap))]

@@ -36,6 +36,8 @@ class Snapshot:
     audits: dict[str, list[str]] = field(default_factory=dict)
     # Tables stored as one folder per partition value: table -> {value: folder}.
     parts: dict[str, dict[str, str]] = field(default_factory=dict)
+    # Every load date that the tables hold, in ISO form.
+    dates: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -46,6 +48,7 @@ class Snapshot:
                 "max_keys": self.max_keys,
                 "audits": self.audits,
                 "parts": self.parts,
+                "dates": self.dates,
             },
             sort_keys=True,
         )
@@ -60,6 +63,7 @@ class Snapshot:
             max_keys=d.get("max_keys", {}),
             audits=d.get("audits", {}),
             parts=d.get("parts", {}),
+            dates=d.get("dates", []),
         )
 
 

@@ -28,6 +28,7 @@ from starbuild.operators.facts import FACT_SCHEMA, union_all
 from starbuild.operators.scd2 import change_counts, current_rows, empty_dimension, resolve_parent, scd2_apply
 from starbuild.operators.staging import FEED_COLUMNS, members, stage_sales
 from starbuild.plans import sales_model as model
+from starbuild.plans.conflicts import MemberConflict, first_conflict
 from starbuild.plans.store import AlreadyPublished, Attempt, Snapshot, SnapshotStore, union_path
 from starbuild.session import file_fingerprint, work_path
 
@@ -36,6 +37,10 @@ class NoInputError(RuntimeError):
     """Nothing to load: the batch or the feed has no rows."""
 
 
+class LateBatchError(RuntimeError):
+    """The batch is not newer than the latest one loaded; a rebuild of all batches can fold it in."""
+
+
 class StopRequested(RuntimeError):
     """Raised after the step named in ``stop_after`` to simulate an interruption."""
 
@@ -80,18 +85,22 @@ def load_batch(
     resume_attempt: str | None = None,
     from_step: str | None = None,
     audits: bool = True,
+    refuse_variants: bool = False,
 ) -> Snapshot:
     """Apply one batch of landed feed rows on top of the store's latest snapshot.
 
     ``batch`` holds the 21 feed columns (extra columns are ignored). Returns
     the published snapshot. Raises, leaving the store's latest snapshot as it
-    was, on missing input, broken column rules, unreadable values or row-id
-    conflicts. ``stop_after`` interrupts the batch after that step (its outputs
+    was, on missing input, a load date that is not newer than the latest, broken
+    column rules, unreadable values, row-id conflicts and, with
+    ``refuse_variants``, two variants of one dimension key. ``stop_after`` interrupts the batch after that step (its outputs
     kept, nothing published); ``from_step`` continues the newest stopped
     attempt of the batch (or ``resume_attempt``), reusing the outputs of the
     steps before ``from_step``.
     """
     prev = store.latest()
+    if prev.load_date is not None and load_date <= prev.load_date:
+        raise LateBatchError(f"batch {load_date} is not newer than {prev.load_date}, the latest one loaded")
     if from_step and not resume_attempt:
         pending = store.pending_attempt(load_date)
         if pending is None:
@@ -122,6 +131,10 @@ def load_batch(
             bad = first_invalid_batch(raw.withColumn("load_date", F.lit(load_date)))
             if bad is not None:
                 raise ConformanceError(f"batch {load_date} breaks: {bad[1]}")
+            conflict = first_conflict(raw.withColumn("load_date", F.lit(load_date))) if refuse_variants else None
+            if conflict is not None:
+                raise MemberConflict(f"batch {load_date} has {conflict[1]}")
+            outputs["base"] = prev.seq
             outputs["landing"] = attempt.write("landing", raw)
             outputs["stage_sales"] = attempt.write("stage_sales", typed)
             attempt.finish_step("_staged", outputs)
@@ -129,6 +142,8 @@ def load_batch(
             done = attempt.finished_step("_staged")
             if done is None:
                 raise RuntimeError(f"attempt {attempt.id} has no staged rows to resume from")
+            if done["base"] != prev.seq:
+                raise RuntimeError(f"another batch was published since attempt {attempt.id} stopped; load the batch anew")
             outputs.update(done)
             for step in model.STEPS[:start]:
                 rec = attempt.finished_step(step)
@@ -172,7 +187,13 @@ def load_batch(
             counts = table_counts(spark, paths, load_date)
             audit_paths.setdefault("table_counts", []).append(attempt.write("audit_table_counts", counts))
         snap = Snapshot(
-            seq=prev.seq + 1, load_date=load_date, tables=paths, max_keys=max_keys, audits=audit_paths, parts=parts
+            seq=prev.seq + 1,
+            load_date=load_date,
+            tables=paths,
+            max_keys=max_keys,
+            audits=audit_paths,
+            parts=parts,
+            dates=[*prev.dates, load_date.isoformat()],
         )
         store.publish(snap)
         return snap
@@ -300,14 +321,17 @@ def batch_dates(feed: DataFrame) -> list[dt.date]:
 def load_all(
     spark: SparkSession, store: SnapshotStore, feed: DataFrame, dates: list[dt.date] | None = None, audits: bool = True
 ) -> list[Snapshot]:
-    """Apply the feed's batches in load-date order, skipping those already published."""
+    """Apply the feed's batches in load-date order, skipping those the tables already hold.
+
+    A batch older than the latest one loaded, but not among them, raises :class:`LateBatchError`.
+    """
     dates = dates if dates is not None else batch_dates(feed)
     if not dates:
         raise NoInputError("the feed has no rows")
-    done = {s.load_date for s in store.commits()}
+    done = set(store.latest().dates)
     out = []
     for d in dates:
-        if d in done:
+        if d.isoformat() in done:
             continue
         out.append(load_batch(spark, store, feed.where(F.col("load_date") == F.lit(d)), d, audits=audits))
     return out

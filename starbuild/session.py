@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -63,15 +64,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
-    """Create a small text file; returns False if it exists and overwrite is off."""
+    """Create a small text file; returns False if it exists and overwrite is off.
+
+    The text is written under another name first and then renamed, so a reader or
+    a writer that stops half-way never leaves part of a file under ``path``.
+    """
     fs, jpath = hadoop_fs(spark, path)
-    if not overwrite and fs.exists(jpath):
-        return False
-    out = fs.create(jpath, overwrite)
+    jvm = spark.sparkContext._jvm
+    part = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:12]}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE" if overwrite else "NONE")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(part.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(part, jpath, options)
+    except Py4JJavaError as error:
+        fs.delete(part, False)
+        if not overwrite and fs.exists(jpath):
+            return False
+        raise error
     return True
 
 
