@@ -158,7 +158,7 @@ def rebuild(
     if not dates:
         raise NoInputError("the feed has no rows")
     conflict = first_conflict(feed) if refuse_variants else None
-    if conflict is not None and (failure is None or conflict[0] < failure[0]):
+    if conflict is not None and (failure is None or conflict[0] <= failure[0]):
         return _publish_before(spark, store, feed, *conflict, MemberConflict, audit)
     if failure is not None:
         return _publish_before(spark, store, feed, failure[0], failure[1], ConformanceError, audit)
