@@ -10,6 +10,7 @@ aggregation over a narrow table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,25 +50,50 @@ class DomainModel(NamedTuple):
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word shares of each distinct text of a task."""
+    seen: set[tuple[str, int]] = set()
+    for batch in batches:
+        new = []
+        for pair in zip(batch["domain"].to_pylist(), batch["key"].to_pylist()):
+            new.append(pair not in seen)
+            seen.add(pair)
+        for part in slices(batch.filter(pa.array(new, pa.bool_())), "text", 1 << 20):
+            for start in range(0, len(part), 1_000):
+                own = part.slice(start, 1_000)
+                shares = pa.array([row.tobytes() for row in word_shares(own["text"])[0].astype(np.float32)], pa.binary())
+                yield pa.record_batch([own["domain"], own["key"], shares], names=["domain", "key", "shares"])
+
+
 def train_domains(labelled: DataFrame, domains: list[str], text_col: str = "text", domain_col: str = "lang") -> DomainModel:
-    """Fit the classifier to at most ``TRAINING_ROWS`` labelled texts, chosen by their hash.
+    """Fit the classifier to at most ``TRAINING_ROWS`` distinct labelled texts, as many of each domain.
 
-    Rows with another domain or none are left out. Without any row, each domain is
-    equally likely for every text.
+    They are chosen by their hash, and weigh as much as their domain has distinct
+    texts. Rows with another domain or none are left out. Without any row, each
+    domain is equally likely for every text.
     """
+    text = F.coalesce(F.col(text_col), F.lit(""))
     rows = labelled.where(F.col(domain_col).isin(domains)).select(
-        F.col(domain_col).alias("domain"), F.coalesce(F.left(text_col, F.lit(4_000)), F.lit("")).alias("text")
+        F.col(domain_col).alias("domain"), F.xxhash64(text).alias("key"), text.alias("text")
     )
-    found = rows.orderBy(F.xxhash64("text"), "domain").limit(TRAINING_ROWS).toArrow()
+    distinct = written(rows.select("domain", "key").distinct(), "domain-texts")
+    sizes = {r["domain"]: r["count"] for r in distinct.groupBy("domain").count().collect()}
+    most = max(1, TRAINING_ROWS // len(domains))
+    chosen = [distinct.where(F.col("domain") == domain).orderBy("key").limit(most) for domain in sizes]
     weights, bias = np.zeros((BUCKETS, len(domains)), np.float32), np.zeros(len(domains), np.float32)
-    if len(found):
-        parts = (part for batch in found.to_batches() for part in slices(batch, "text", 1 << 20))
-        shares = np.concatenate([word_shares(part["text"])[0] for part in parts])
+    if chosen:
+        # at most TRAINING_ROWS keys
+        picked = rows.join(F.broadcast(reduce(DataFrame.unionByName, chosen)), ["domain", "key"])
+        found = picked.mapInArrow(_measured, "domain string, key long, shares binary").dropDuplicates(["domain", "key"])
+        found = found.toArrow().sort_by([("domain", "ascending"), ("key", "ascending")])
+        shares = np.frombuffer(b"".join(found["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS)
         truth = np.array(found["domain"].to_pylist())[:, None] == np.array(domains)
+        weight = truth @ np.array([sizes.get(domain, 0) / min(most, sizes.get(domain, most)) for domain in domains])
+        weight = (weight / weight.sum())[:, None]
         for _ in range(STEPS):
-            error = DomainModel(domains, weights, bias).posteriors(shares) - truth
-            weights = weights - (10 * shares.T @ error / len(shares)).astype(np.float32)
-            bias = bias - error.mean(axis=0).astype(np.float32)
+            error = weight * (DomainModel(domains, weights, bias).posteriors(shares) - truth)
+            weights = weights - (10 * shares.T @ error).astype(np.float32)
+            bias = bias - error.sum(axis=0).astype(np.float32)
     return DomainModel(domains, weights, bias)
 
 

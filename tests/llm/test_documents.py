@@ -5,6 +5,7 @@ import itertools
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("starbuild.llm")
@@ -12,7 +13,7 @@ pytest.importorskip("starbuild.llm")
 from pyspark.sql import functions as F
 
 from starbuild.llm.exact_dedup import find_exact_duplicates
-from starbuild.llm.mixing import fit_rates, mix_documents
+from starbuild.llm.mixing import fit_rates, mix_documents, train_domains, word_shares
 from starbuild.llm.ngram_join import find_near_duplicates
 from starbuild.llm.quality import score_quality, train_quality
 from starbuild.llm.sharding import minimax_cuts, shard_documents, shard_of_bucket
@@ -147,6 +148,18 @@ def test_rates_bring_domains_to_their_targets(spark):
         assert min(r["rate"] for r in found) >= least
 
 
+def test_domains_are_learnt_from_whole_distinct_texts(spark):
+    # made-up texts that differ by domain only near their end, and thousands of copies of one
+    words = {"a": "red green", "b": "one two"}
+    text = lambda domain, i: "same " * 900 + f"{words[domain]} " * 400 + f"n{i}"
+    rows = spark.createDataFrame([(text(d, i), d) for d in words for i in range(40)], "text string, lang string")
+    first = rows.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(5_100)).select("text", "lang")
+    model = train_domains(rows.unionByName(copies), list(words))
+    found = model.posteriors(word_shares(pa.array([text("a", 99), text("b", 99)]))[0])
+    assert found[0][0] > 0.9 and found[1][1] > 0.9
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert find_exact_duplicates(empty).count() == 0
