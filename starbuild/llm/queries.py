@@ -14,10 +14,13 @@ from starbuild.llm.html_text import extract_text
 from starbuild.llm.language_model import score_texts
 from starbuild.llm.mixing import mix_documents
 from starbuild.llm.ngram_join import find_near_duplicates
+from starbuild.llm.pair_bpe import decode_texts, encode_texts
+from starbuild.llm.phrases import mine_phrases
 from starbuild.llm.quality import score_quality, train_quality
 from starbuild.llm.sharding import shard_documents
 from starbuild.llm.tables import read_table
 from starbuild.llm.token_files import read_token_files, write_token_files
+from starbuild.llm.whitening import whiten_vectors
 from starbuild.session import fresh_path
 
 END_OF_DOCUMENT = 1
@@ -108,3 +111,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings chained by a cosine of 0.95 or more."""
     return find_near_vectors(read_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return mine_phrases(read_table(spark, folder, "documents"), least=30, most=2_000, covered=80)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on 32 principal components of unit variance."""
+    found = whiten_vectors(read_table(spark, folder, "embeddings"), components=32)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by a tokenizer file and decoded again."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    encoded = encode_texts(read_table(spark, folder, "documents"), tokenizer)
+    return decode_texts(encoded, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

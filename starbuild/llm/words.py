@@ -52,12 +52,12 @@ class Words(NamedTuple):
     text_offsets: np.ndarray
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from each start to the next, white space left out at the ends."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A hash of the bytes from each start to the next; bytes whose code is 0 are left out at the ends."""
     if not len(starts):
         return np.empty(0, np.uint64)
     powers, inverses = _powers(len(data) // POWERS_STEP + 1)
-    sums = np.add.reduceat(BYTE_CODES[data] * powers[: len(data)], starts)
+    sums = np.add.reduceat(codes[data] * powers[: len(data)], starts)
     return mix(sums * inverses[starts])
 
 
