@@ -92,6 +92,26 @@ def members(feed: DataFrame, spec: DimensionSpec, by: list[str] | None = None) -
     return feed.where(F.col(spec.guard).isNotNull()).select(*cols).distinct()
 
 
+def all_members(feed: DataFrame, specs: list[DimensionSpec], by: list[str]) -> DataFrame:
+    """:func:`members` of all dimensions from one pass over the feed: ``by``, ``dimension`` and ``m0``, ``m1``, ...
+
+    The values stand in the order of each dimension's members; :func:`members_of` names them.
+    """
+    width = max(len(spec.members) for spec in specs)
+    entries = []
+    for spec in specs:
+        values = [trimmed(src) for _, src in spec.members]
+        values += [F.lit(None).cast("string")] * (width - len(values))
+        entry = F.struct(F.lit(spec.name).alias("dimension"), *[v.alias(f"m{i}") for i, v in enumerate(values)])
+        entries.append(F.when(F.col(spec.guard).isNotNull(), entry))
+    return feed.select(*by, F.explode(F.array_compact(F.array(*entries))).alias("_m")).select(*by, "_m.*").distinct()
+
+
+def members_of(staged: DataFrame, spec: DimensionSpec, by: list[str]) -> DataFrame:
+    """The members of one dimension out of rows of :func:`all_members` that hold only its own."""
+    return staged.select(*by, *[F.col(f"m{i}").alias(name) for i, (name, _) in enumerate(spec.members)])
+
+
 def stage_sales(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed sales lines: one per feed row with a non-NULL row_id, repeats kept.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starbuild.operators.staging import stage_sales
 from starbuild.plans import sales_model as sm
-from starbuild.plans.store import Snapshot, SnapshotStore
+from starbuild.plans.fact_table import RESOLVED, RESOLVED_SCHEMA
+from starbuild.plans.store import Snapshot, SnapshotStore, read_folders
 from starbuild.plans.warehouse import model_store
 
 
@@ -75,7 +76,7 @@ class Model:
 
     def resolved_lines(self) -> DataFrame:
         """Collapsed resolved lines of every batch (``load_date`` + fact columns)."""
-        return self.spark.read.parquet(*self.snapshot.audits["resolved"])
+        return read_folders(self.spark, self.snapshot.parts[RESOLVED].values(), RESOLVED_SCHEMA)
 
 
 def named(dim: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:

@@ -3,8 +3,8 @@
 The result equals loading the batches one by one in load-date order
 (:func:`starbuild.plans.warehouse.load_all`), up to the values of surrogate
 keys, but costs a fixed number of Spark jobs instead of dozens per batch, and
-each table is written once. Members are staged for all batches with one
-aggregation, each dimension's history comes from
+each table is written once. The members of all dimensions and batches are staged in
+one pass over the landed rows, each dimension's history comes from
 :mod:`starbuild.operators.history`, and the sales lines of all batches are
 resolved against the versions current at their batch, collapsed, checked and
 reduced to the latest line per row id.
@@ -17,8 +17,9 @@ published, and the error is raised for that batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,16 @@ from starbuild.operators.calendar import calendar
 from starbuild.operators.conform import ConformanceError
 from starbuild.operators.history import keyed_history, resolve_parent_as_of
 from starbuild.functions.typing import try_double, try_rounded_long, try_us_date
-from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, members, stage_sales
+from starbuild.operators.staging import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS, stage_sales
 from starbuild.plans import sales_model as model
 from starbuild.plans.conflicts import MemberConflict, first_conflict
+from starbuild.plans.fact_table import RESOLVED, write_by_date, write_table
+from starbuild.plans.landed import Parts, land, landed_rows, staged_members
 from starbuild.plans.store import Snapshot, SnapshotStore
-from starbuild.plans.warehouse import NoInputError, fact_table_path
+from starbuild.plans.warehouse import NoInputError
+
+
+T = TypeVar("T")
 
 
 class BatchFailed(RuntimeError):
@@ -101,35 +107,33 @@ def dependency_levels() -> list[list[str]]:
     return [[n for n, lv in level.items() if lv == i] for i in range(max(level.values()) + 1)]
 
 
-def build_histories(
-    spark: SparkSession, feed: DataFrame, write, parallel: bool = True
-) -> tuple[dict[str, str], dict[str, int]]:
-    """All ten dimension histories, parents first; each written, then read back.
+def each_level(build: Callable[[str], T], steps: list[list[str]] | None = None) -> Iterator[tuple[str, T]]:
+    """``build`` for every dimension, parents first.
 
     Dimensions of one dependency level do not read each other, so their jobs
     are submitted together from a small thread pool and share the cluster.
     """
+    for names in steps or dependency_levels():
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            yield from zip(names, list(pool.map(build, names)))
+
+
+def build_histories(spark: SparkSession, parts: Parts, write: Callable[[str, DataFrame], str]) -> tuple[dict[str, str], dict[str, int]]:
+    """All ten dimension histories from the staged members; each written, then read back."""
     paths: dict[str, str] = {}
     keys: dict[str, int] = {}
 
-    def build(name: str) -> tuple[str, str, int]:
+    def build(name: str) -> tuple[str, int]:
         spec = model.DIMENSION_BY_NAME[name]
-        staged = members(feed, spec, by=["load_date"])
+        staged = staged_members(spark, parts, spec)
         pspec = model.parent_spec(spec)
         if pspec:
             staged = resolve_parent_as_of(staged, spec, spark.read.parquet(paths[pspec.name]), pspec)
         table, top = keyed_history(staged, spec)
-        return name, write(name, table), top
-
-    for names in dependency_levels():
-        if parallel and len(names) > 1:
-            with ThreadPoolExecutor(max_workers=len(names)) as pool:
-                results = list(pool.map(build, names))
-        else:
-            results = [build(n) for n in names]
-        for name, path, top in results:
-            paths[name] = path
-            keys[name] = top
+        return write(name, table), top
+
+    for name, (path, top) in each_level(build):
+        paths[name], keys[name] = path, top
     return paths, keys
 
 
@@ -153,6 +157,7 @@ def rebuild(
     fails, the earlier ones are published with theirs. ``refuse_variants`` fails a
     batch that holds two variants of one dimension key.
     """
+    prev = store.latest()
     feed = feed.select("load_date", *FEED_COLUMNS)
     dates, failure = check_batches(feed)
     if not dates:
@@ -164,9 +169,10 @@ def rebuild(
         return _publish_before(spark, store, feed, failure[0], failure[1], ConformanceError, audit)
 
     attempt = store.new_attempt(dates[-1])
+    parts = land(attempt, feed)
     # Every value is known to be readable, so typed lines are derived on the fly.
-    typed = stage_sales(feed, keep=["load_date"])
-    paths, keys = build_histories(spark, feed, attempt.write)
+    typed = stage_sales(landed_rows(spark, parts), keep=["load_date"])
+    paths, keys = build_histories(spark, parts, attempt.write)
     paths[model.CALENDAR_TABLE] = attempt.write(
         model.CALENDAR_TABLE, calendar(spark, model.CALENDAR_START, model.CALENDAR_END).coalesce(1)
     )
@@ -175,7 +181,7 @@ def rebuild(
     # latest line per row id: all three group by row id (plus other columns).
     collapsed = fx.collapse(resolved_lines(spark, typed, paths).repartition("row_id")).persist()
     try:
-        collapsed_path = attempt.write("resolved", collapsed)
+        parts[RESOLVED] = write_by_date(attempt, collapsed)
         conflict = (
             collapsed.groupBy("load_date", "row_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
             .agg(F.min("load_date").alias("d")).first()
@@ -184,17 +190,11 @@ def rebuild(
             return _publish_before(
                 spark, store, feed, conflict["d"], "row id with different resolved lines", fx.RowIdConflict, audit
             )
-        fact = fx.latest_per_key(collapsed).withColumn(fx.FACT_PARTITION, fx.order_year())
-        years = attempt.write_partitioned(model.FACT_TABLE, fact, fx.FACT_PARTITION)
-        paths[model.FACT_TABLE] = fact_table_path(spark, attempt, years)
+        paths[model.FACT_TABLE], fact_parts = write_table(spark, attempt, fx.latest_per_key(collapsed))
     finally:
         collapsed.unpersist()
-    prev = store.latest()
-    snap = Snapshot(
-        seq=prev.seq + len(dates), load_date=dates[-1], tables=paths, max_keys=keys, parts={model.FACT_TABLE: years}
-    )
+    snap = Snapshot(seq=prev.seq + 1, load_date=dates[-1], tables=paths, max_keys=keys, parts=parts | fact_parts)
     snap.dates = [day.isoformat() for day in dates]
-    snap.audits = {"resolved": [collapsed_path]}
     if audit is not None:
         snap.audits["log"] = [attempt.write("audit_log", audit(snap))]
     store.publish(snap)

@@ -18,6 +18,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,9 @@ class Snapshot:
     tables: dict[str, str] = field(default_factory=dict)
     max_keys: dict[str, int] = field(default_factory=dict)
     audits: dict[str, list[str]] = field(default_factory=dict)
-    # Tables stored as one folder per partition value: table -> {value: folder}.
+    # Tables stored in several folders: table -> {value: folder}. The fact table has one for each
+    # order year, its index one for each bucket of row ids, the resolved lines one for each load
+    # date, landed rows one for each write, and members one for each write and dimension.
     parts: dict[str, dict[str, str]] = field(default_factory=dict)
     # Every load date that the tables hold, in ISO form.
     dates: list[str] = field(default_factory=list)
@@ -71,7 +74,7 @@ EMPTY = Snapshot(seq=0, load_date=None)
 
 
 class AlreadyPublished(RuntimeError):
-    """Another writer created the commit record of this sequence number first."""
+    """Another load was published since this one read the tables, so its result is outdated."""
 
 
 class Attempt:
@@ -139,13 +142,21 @@ class SnapshotStore:
     def publish(self, snap: Snapshot) -> None:
         """Create the commit record; fails if that sequence number is taken."""
         if not write_text(self.spark, f"{self.root}/commits/{snap.seq:06d}.json", snap.to_json()):
-            raise AlreadyPublished(f"batch {snap.seq} of {self.root} was already published")
+            raise AlreadyPublished(
+                f"the load of {snap.load_date} started from tables that are no longer the newest ones of {self.root}; run it again"
+            )
 
     def read(self, snap: Snapshot, table: str) -> DataFrame | None:
         path = snap.tables.get(table)
         return self.spark.read.parquet(path) if path else None
 
 
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:
+    """The rows of several folders of one table; none when there is no folder."""
+    folders = list(folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def publish_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current.
 

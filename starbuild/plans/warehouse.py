@@ -26,10 +26,12 @@ from starbuild.operators.calendar import calendar
 from starbuild.operators.conform import ConformanceError
 from starbuild.operators.facts import FACT_SCHEMA, union_all
 from starbuild.operators.scd2 import change_counts, current_rows, empty_dimension, resolve_parent, scd2_apply
-from starbuild.operators.staging import FEED_COLUMNS, members, stage_sales
+from starbuild.operators.staging import FEED_COLUMNS, stage_sales
 from starbuild.plans import sales_model as model
 from starbuild.plans.conflicts import MemberConflict, first_conflict
-from starbuild.plans.store import AlreadyPublished, Attempt, Snapshot, SnapshotStore, union_path
+from starbuild.plans.fact_table import RESOLVED, replace_rows
+from starbuild.plans.landed import joined, land, staged_members
+from starbuild.plans.store import AlreadyPublished, Attempt, Snapshot, SnapshotStore
 from starbuild.session import file_fingerprint, work_path
 
 
@@ -98,6 +100,8 @@ def load_batch(
     attempt of the batch (or ``resume_attempt``), reusing the outputs of the
     steps before ``from_step``.
     """
+    from starbuild.plans.rebuild import dependency_levels, each_level, first_invalid_batch
+
     prev = store.latest()
     if prev.load_date is not None and load_date <= prev.load_date:
         raise LateBatchError(f"batch {load_date} is not newer than {prev.load_date}, the latest one loaded")
@@ -117,7 +121,6 @@ def load_batch(
     try:
         if raw.isEmpty():
             raise NoInputError(f"batch {load_date} has no rows")
-        typed = stage_sales(raw)
         paths = dict(prev.tables)
         max_keys = dict(prev.max_keys)
         parts = {k: dict(v) for k, v in prev.parts.items()}
@@ -126,8 +129,6 @@ def load_batch(
         outputs: dict = {}
         if start == 0:
             # Checks before anything is written: column rules and every cast, in one pass.
-            from starbuild.plans.rebuild import first_invalid_batch
-
             bad = first_invalid_batch(raw.withColumn("load_date", F.lit(load_date)))
             if bad is not None:
                 raise ConformanceError(f"batch {load_date} breaks: {bad[1]}")
@@ -135,8 +136,8 @@ def load_batch(
             if conflict is not None:
                 raise MemberConflict(f"batch {load_date} has {conflict[1]}")
             outputs["base"] = prev.seq
-            outputs["landing"] = attempt.write("landing", raw)
-            outputs["stage_sales"] = attempt.write("stage_sales", typed)
+            outputs["parts"] = land(attempt, raw.select(F.lit(load_date).alias("load_date"), "*"))
+            outputs["stage_sales"] = attempt.write("stage_sales", stage_sales(raw))
             attempt.finish_step("_staged", outputs)
         else:
             done = attempt.finished_step("_staged")
@@ -154,32 +155,45 @@ def load_batch(
                 parts.update(rec.get("parts", {}))
                 for kind, p in rec.get("audits", {}).items():
                     audit_paths.setdefault(kind, []).append(p)
+        own = outputs["parts"]
+        parts = joined(parts, own)
         typed_rows = spark.read.parquet(outputs["stage_sales"])
         if model.CALENDAR_TABLE not in paths:
             days = calendar(spark, model.CALENDAR_START, model.CALENDAR_END).coalesce(1)
             paths[model.CALENDAR_TABLE] = attempt.write(model.CALENDAR_TABLE, days)
 
-        for step in model.STEPS[start:]:
+        def run(step: str) -> dict:
+            """One step from the tables of the steps it builds on; leaves a record of what it wrote."""
             step_audits: dict[str, list[DataFrame]] = {}
-            step_parts: dict[str, dict[str, str]] = {}
+            done: dict = {"max_keys": {}, "parts": {}}
             if step == "sales":
-                step_tables, step_parts = _fact_step(spark, paths, parts, typed_rows, attempt, step_audits, audits)
-                step_keys = {}
+                done["tables"], done["parts"] = _fact_step(
+                    spark, paths, parts, typed_rows, load_date, attempt, step_audits, audits
+                )
             else:
-                step_tables, step_keys = _dimension_step(
-                    spark, model.DIMENSION_BY_NAME[step], raw, paths, max_keys, load_date, attempt, step_audits, audits
+                spec = model.DIMENSION_BY_NAME[step]
+                staged = staged_members(spark, own, spec).drop("load_date")
+                done["tables"], done["max_keys"] = _dimension_step(
+                    spark, spec, staged, paths, max_keys, load_date, attempt, step_audits, audits
                 )
-            paths.update(step_tables)
-            max_keys.update(step_keys)
-            parts.update(step_parts)
-            written = {}
-            for kind, frames in step_audits.items():
-                df = union_all(frames).select(F.lit(load_date).alias("load_date"), "*")
-                written[kind] = attempt.write(f"audit_{kind}", df)
-                audit_paths.setdefault(kind, []).append(written[kind])
-            attempt.finish_step(
-                step, {"tables": step_tables, "max_keys": step_keys, "audits": written, "parts": step_parts}
-            )
+            done["audits"] = {
+                kind: attempt.write(f"audit_{kind}", union_all(frames).select(F.lit(load_date).alias("load_date"), "*"))
+                for kind, frames in step_audits.items()
+            }
+            attempt.finish_step(step, done)
+            return done
+
+        left = model.STEPS[start:]
+        if stop_after:
+            groups = [[step] for step in left]
+        else:
+            groups = [[s for s in level if s in left] for level in dependency_levels()] + [["sales"]]
+        for step, done in each_level(run, [group for group in groups if group]):
+            paths.update(done["tables"])
+            max_keys.update(done["max_keys"])
+            parts.update(done["parts"])
+            for kind, path in done["audits"].items():
+                audit_paths.setdefault(kind, []).append(path)
             if stop_after == step:
                 raise StopRequested(attempt.id, step)
 
@@ -204,7 +218,7 @@ def load_batch(
 def _dimension_step(
     spark: SparkSession,
     spec,
-    raw: DataFrame,
+    staged: DataFrame,
     paths: dict[str, str],
     max_keys: dict[str, int],
     load_date: dt.date,
@@ -215,7 +229,7 @@ def _dimension_step(
     dim = _dim(spark, paths, spec.name)
     pspec = model.parent_spec(spec)
     parent = _dim(spark, paths, pspec.name) if pspec else None
-    staged = members(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         resolved = resolve_parent(staged, spec, parent, pspec)
         if audits:
@@ -252,23 +266,20 @@ def _fact_step(
     paths: dict[str, str],
     parts: dict[str, dict[str, str]],
     typed: DataFrame,
+    load_date: dt.date,
     attempt: Attempt,
     step_audits: dict[str, list[DataFrame]],
     audits: bool,
 ) -> tuple[dict[str, str], dict[str, dict[str, str]]]:
-    """Resolve the batch's lines, check them, and upsert them into the fact table.
-
-    The fact table is stored as one folder per order year. Only the years the
-    batch writes to, and the years holding earlier lines of its row ids (a
-    correction can move a line to another year), are rewritten; every other
-    year keeps its folder. Finding the second set scans two columns.
-    """
+    """Resolve the batch's lines, check them, and upsert them into the fact table."""
     dims = {name: _dim(spark, paths, name) for name in ("customer", "product", "city", "ship_mode")}
     cal = (model.CALENDAR_START, model.CALENDAR_END)
     fact = _fact(spark, paths)
     resolved = fx.resolve_fact_keys(typed, dims, cal).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        collapsed = fx.collapse(resolved).checkpoint(eager=True)
+        lines = fx.collapse(resolved).select(F.lit(load_date).alias("load_date"), "*")
+        written = attempt.write(RESOLVED, lines)
+        collapsed = spark.read.schema(FACT_SCHEMA).parquet(written)
         fx.check_no_conflicts(collapsed)
         if audits:
             step_audits.setdefault("fact_key_coverage", []).append(fx.key_coverage(typed, dims, cal))
@@ -277,42 +288,15 @@ def _fact_step(
                 drop.withColumn("dropped_rows", F.col("source_rows") - F.col("resolved_rows"))
             )
             step_audits.setdefault("upsert_changes", []).append(fx.upsert_changes(fact, collapsed))
-        old = parts.get(model.FACT_TABLE)
-        ids = collapsed.select("row_id")
-        if old is None and model.FACT_TABLE in paths:
-            # A table not yet stored by year is rewritten whole once.
-            rows, keep = fx.upsert(fact, collapsed), {}
-        else:
-            old = old or {}
-            years = collapsed.select(fx.order_year().alias("y"))
-            if old:
-                moved = fact.select("row_id", "order_date_key").join(ids, "row_id", "left_semi")
-                years = years.unionByName(moved.select(fx.order_year().alias("y")))
-            touched = {str(r["y"]) for r in years.distinct().collect()}
-            keep = {y: p for y, p in old.items() if y not in touched}
-            rewrite = [p for y, p in old.items() if y in touched]
-            rows = collapsed.select(*fx.FACT_COLUMNS)
-            if rewrite:
-                rows = spark.read.parquet(*rewrite).join(ids, "row_id", "left_anti").unionByName(rows)
-        written = attempt.write_partitioned(
-            model.FACT_TABLE, rows.withColumn(fx.FACT_PARTITION, fx.order_year()), fx.FACT_PARTITION
-        )
-        new_parts = {**keep, **written}
-        path = fact_table_path(spark, attempt, new_parts)
+        path, new_parts = replace_rows(spark, attempt, parts, collapsed.select("row_id"), collapsed)
+        new_parts[RESOLVED] = parts.get(RESOLVED, {}) | {load_date.isoformat(): written}
         if audits:
             step_audits.setdefault("fact_summary", []).append(fx.fact_summary(spark.read.parquet(path)))
-        return {model.FACT_TABLE: path}, {model.FACT_TABLE: new_parts}
+        return {model.FACT_TABLE: path}, new_parts
     finally:
         resolved.unpersist()
 
 
-def fact_table_path(spark: SparkSession, attempt: Attempt, year_folders: dict[str, str]) -> str:
-    """The readable path of a fact table kept as year folders (an empty table when there are none)."""
-    if year_folders:
-        return union_path(list(year_folders.values()))
-    return attempt.write(model.FACT_TABLE, spark.createDataFrame([], FACT_SCHEMA))
-
-
 def batch_dates(feed: DataFrame) -> list[dt.date]:
     """The load dates of a feed, ascending (one row per batch reaches the driver)."""
     return [r["load_date"] for r in feed.select("load_date").distinct().orderBy("load_date").collect()]
