@@ -16,7 +16,8 @@ from starbuild.plans.warehouse import model_store
 
 #: The landed feeds of a folder: the quarterly batches, and with them the correction batches loaded in between.
 QUARTERLY = ("sales_feed",)
-WITH_CORRECTIONS = ("sales_feed", "correction_feed")
+CORRECTIONS = ("correction_feed",)
+WITH_CORRECTIONS = QUARTERLY + CORRECTIONS
 
 
 def feed_paths(data_dir: str, feeds: tuple[str, ...] = QUARTERLY) -> list[str]:
