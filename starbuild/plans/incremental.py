@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from starbuild.operators.facts import FACT_COLUMNS, union_all
 from starbuild.plans import sales_model as sm
 from starbuild.plans.conflicts import MemberConflict, conflicting_members
 from starbuild.plans.rebuild import BatchFailed, rebuild
-from starbuild.plans.store import Snapshot, SnapshotStore
+from starbuild.plans.store import AlreadyPublished, Snapshot, SnapshotStore
 from starbuild.plans.warehouse import StopRequested, batch_dates, load_batch, table_counts
 from starbuild.plans.model import read_feed
 from starbuild.session import fresh_path
@@ -153,6 +154,60 @@ def stop_and_resume(spark: SparkSession, feed: DataFrame, stop_after: str = "pro
     return sizes(spark, snap)
 
 
+class _SecondToPublish(SnapshotStore):
+    """A store whose writer publishes only after another one has."""
+
+    def __init__(self, spark: SparkSession, root: str, first: Future):
+        super().__init__(spark, root)
+        self.first = first
+
+    def publish(self, snap: Snapshot) -> None:
+        self.first.result()
+        super().publish(snap)
+
+
+def load_two_at_once(spark: SparkSession, feed: DataFrame) -> DataFrame:
+    """Load the last two batches at the same time from the same tables, and the refused one again.
+
+    One row for each attempt to publish: ``attempt``, ``load_date``, ``published``, and
+    rows and revenue of the newest fact table after it.
+    """
+    dates = batch_dates(feed)
+    store = SnapshotStore(spark, fresh_path(spark, "two-loads"))
+    base = rebuild(spark, store, feed.where(F.col("load_date") < F.lit(dates[-2])))
+    batches = {day: feed.where(F.col("load_date") == F.lit(day)) for day in dates[-2:]}
+    states = []
+
+    def state(day: dt.date, published: bool) -> None:
+        fact = spark.read.parquet(store.latest().tables[sm.FACT_TABLE])
+        row = F.lit(len(states) + 1).alias("attempt"), F.lit(day).alias("load_date"), F.lit(published).alias("published")
+        states.append(fact.agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("revenue").alias("revenue")).select(*row, "*"))
+
+    first, second = batches
+    with ThreadPoolExecutor(max_workers=2) as writers:
+
+        def load(day: dt.date, own: SnapshotStore) -> Snapshot:
+            return load_batch(spark, own, batches[day], day, base=base, audits=False)
+
+        winner = writers.submit(load, first, store)
+        loser = writers.submit(load, second, _SecondToPublish(spark, store.root, winner))
+        winner.result()
+        state(first, True)
+        refusal = loser.exception()
+    if not isinstance(refusal, AlreadyPublished):
+        raise RuntimeError(f"the outdated load of {second} was not refused") from refusal
+    log.warning("%s", refusal)
+    state(second, False)
+    load_batch(spark, store, batches[second], second, audits=False)
+    state(second, True)
+    return union_all(states)
+
+
+def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two loads of a folder's newest batches publish when they start from the same tables."""
+    return load_two_at_once(spark, read_feed(spark, data_dir))
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes after applying only the newest batch of a folder's feed onto the stored earlier ones."""
     return load_last_batch_onto_snapshot(spark, read_feed(spark, data_dir))

@@ -55,12 +55,12 @@ class StopRequested(RuntimeError):
 def _dim(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
     path = paths.get(name)
     spec = model.DIMENSION_BY_NAME[name]
-    return spark.read.parquet(path) if path else empty_dimension(spark, spec)
+    return spark.read.schema(spec.schema).parquet(path) if path else empty_dimension(spark, spec)
 
 
 def _fact(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     path = paths.get(model.FACT_TABLE)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(path) if path else spark.createDataFrame([], FACT_SCHEMA)
 
 
 def table_counts(spark: SparkSession, paths: dict[str, str], load_date: dt.date | None) -> DataFrame:
@@ -88,9 +88,11 @@ def load_batch(
     from_step: str | None = None,
     audits: bool = True,
     refuse_variants: bool = False,
+    base: Snapshot | None = None,
 ) -> Snapshot:
-    """Apply one batch of landed feed rows on top of the store's latest snapshot.
+    """Apply one batch of landed feed rows on top of the store's latest snapshot, or of ``base``.
 
+    If another load was published since the tables were read, this one is refused.
     ``batch`` holds the 21 feed columns (extra columns are ignored). Returns
     the published snapshot. Raises, leaving the store's latest snapshot as it
     was, on missing input, a load date that is not newer than the latest, broken
@@ -102,7 +104,7 @@ def load_batch(
     """
     from starbuild.plans.rebuild import dependency_levels, each_level, first_invalid_batch
 
-    prev = store.latest()
+    prev = base or store.latest()
     if prev.load_date is not None and load_date <= prev.load_date:
         raise LateBatchError(f"batch {load_date} is not newer than {prev.load_date}, the latest one loaded")
     if from_step and not resume_attempt:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from starbuild.operators.staging import FEED_COLUMNS
 from starbuild.plans.conflicts import MemberConflict
+from starbuild.plans.incremental import load_two_at_once
+from starbuild.plans.loads import table_sizes
+from starbuild.plans.model import Model
 from starbuild.plans.rebuild import BatchFailed, rebuild
-from starbuild.plans.staged_files import load_files
+from starbuild.plans.staged_files import load_files, load_runs
 from starbuild.plans.store import AlreadyPublished, Snapshot, SnapshotStore
 from starbuild.plans.warehouse import LateBatchError, StopRequested, load_all, load_batch
 from starbuild.session import fresh_path, list_names, read_text, write_text
@@ -71,6 +74,29 @@ def test_variants_of_a_key_fail_only_a_strict_load(spark, store):
     assert store.latest().load_date == D1
 
 
+def test_of_two_loads_at_once_one_is_refused_and_none_is_lost(spark):
+    rows = feed(spark, [(D1, {}), (D2, {"row_id": "2"}), (D3, {"row_id": "3", "customer_name": "Ana R."})])
+    found = load_two_at_once(spark, rows).orderBy("attempt").collect()
+    assert [tuple(r)[:4] for r in found] == [(1, D2, True, 2), (2, D3, False, 2), (3, D3, True, 3)]
+
+
+def test_reports_run_after_a_batch_is_loaded_onto_a_rebuild(spark, store):
+    rows = feed(spark, [(D1, {}), (D2, {"row_id": "2"}), (D3, {"discount": "0"})])
+    rebuild(spark, store, rows.where(F.col("load_date") < D3))
+    snapshot = load_batch(spark, store, day(rows, D3), D3, audits=False)
+    assert snapshot.seq == 2
+    sizes = table_sizes(Model.of(rows, snapshot)).where("table_name = 'fact_sales'").collect()
+    assert {r["load_date"]: r["total_rows"] for r in sizes} == {D1: 1, D2: 2, D3: 2}
+
+
+def test_outdated_rebuild_is_refused(spark, store):
+    rows = feed(spark, [(D1, {})])
+    stale = store.latest()
+    rebuild(spark, store, rows)
+    with pytest.raises(AlreadyPublished, match="2024-02-01"):
+        load_batch(spark, store, feed(spark, [(D2, {"row_id": "2"})]), D2, base=stale, audits=False)
+
+
 def test_csv_files_become_a_published_batch(spark, store, tmp_path):
     with pytest.raises(NoStagedFiles):
         load_files(spark, store, str(tmp_path), D1, audits=False)
@@ -78,7 +104,9 @@ def test_csv_files_become_a_published_batch(spark, store, tmp_path):
     for number, row in enumerate(rows.select(FEED_COLUMNS).collect()):
         with open(tmp_path / f"upload_{number}.csv", "w", newline="") as out:
             csv.writer(out, lineterminator="\n").writerows([[c.upper() for c in FEED_COLUMNS], row])
-    snapshot = load_files(spark, store, str(tmp_path), D1, audits=False)
+    report = load_runs(spark, store, [(D1, str(tmp_path)), (D2, str(tmp_path))]).orderBy("load_date").collect()
+    assert [tuple(r)[:6] for r in report] == [(D1, 2, 2, 0, 2, 2), (D2, 2, 2, 0, 2, 2)]
+    snapshot = load_files(spark, store, str(tmp_path), D3, audits=False)
     fact = spark.read.parquet(snapshot.tables["fact_sales"])
     assert sorted(r["row_id"] for r in fact.collect()) == ["1", "2"]
     names = {r["customer_name"] for r in spark.read.parquet(snapshot.tables["customer"]).collect()}
