@@ -43,6 +43,8 @@ CODES = BYTE_CODES.copy()
 CODES[SPACE + STOPS] = 0
 
 FACTORS = mix(np.arange(11, 11 + LONGEST, dtype=np.uint64)) | np.uint64(1)
+#: Texts are counted in slices of this size, which bounds the memory of a task.
+TEXT_BYTES = 1 << 20
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
 BITS_A_KEY = 16
 
@@ -131,7 +133,7 @@ def count_runs(docs: DataFrame, size: int, every: Wanted | None = None, any_of:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, any_of = shared.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 words, languages = read_words(part["text"]), language_keys(part["lang"])
                 keys, whole = run_keys(words, languages, size)
                 if every is not None:
