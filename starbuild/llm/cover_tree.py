@@ -23,6 +23,10 @@ from starbuild.llm.key_sums import each_row
 from starbuild.llm.tables import written
 
 BLOCK_ROWS = 4_096
+#: The most centres that vectors are dealt to; larger cells are split by hash.
+CENTRES = 4_096
+#: Block centres that one task compares with as many others.
+SHEET_ROWS = 4_096
 RADII = (1.0, 0.5, 0.25)
 ROWS_AT_ONCE = 1_024
 #: Distances that only rule out pairs are rounded up by this much.
@@ -52,7 +56,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (left.astype(np.float32) @ right.T.astype(np.float32)), 0))
+    """All distances between unit vectors, in double precision: near copies lie closer than single precision can tell."""
+    apart = left @ right.T
+    apart *= -2
+    apart += 2
+    np.maximum(apart, 0, out=apart)
+    return np.sqrt(apart, out=apart)
 
 
 def build_levels(vectors: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
@@ -170,7 +179,7 @@ def _tree(row: dict) -> Tree:
 
 def _blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
     """Blocks of at most about ``block_rows`` vectors around centres, each with its cover tree."""
-    widths = {r["width"]: -(-r["n"] // block_rows) for r in distinct.groupBy("width").agg(F.count("*").alias("n")).collect()}
+    widths = {r["width"]: min(-(-r["n"] // block_rows), CENTRES) for r in distinct.groupBy("width").agg(F.count("*").alias("n")).collect()}
     centres = {
         width: unit(np.array([r["vector"] for r in distinct.where(F.col("width") == width).orderBy("key").limit(n).collect()]))
         for width, n in widths.items()
@@ -192,6 +201,36 @@ def _blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
     return written(dealt.drop("n").groupBy("block").applyInArrow(_packed, BLOCKS), "vector-blocks")
 
 
+def _near_blocks(blocks: DataFrame, within: float) -> DataFrame:
+    """Pairs of blocks, as ``first`` and ``second``, whose balls are near enough to hold links; each block with itself too.
+
+    Centres lie on sheets by the hash of their block, and each task compares two sheets.
+    """
+    sheets = -(-blocks.count() // SHEET_ROWS) or 1
+    sheet = F.pmod("block", F.lit(sheets)).cast("int")
+    about = blocks.select("block", "width", "centre", "radius", sheet.alias("sheet"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(sheets - 1))).alias("other")
+    facing = about.select("*", other).withColumns({"low": F.least("sheet", "other"), "high": F.greatest("sheet", "other")})
+
+    def compare(group: pa.Table) -> pa.Table:
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        names, radii, sheet = (group[name].to_numpy() for name in ("block", "radius", "sheet"))
+        centres = group["centre"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        one, two = np.flatnonzero(sheet == low), np.flatnonzero(sheet == high)
+        found = []
+        for start in range(0, len(one), ROWS_AT_ONCE):
+            part = one[start : start + ROWS_AT_ONCE]
+            near = distances(centres[part], centres[two]) <= radii[part][:, None] + radii[two] + within
+            a, b = np.nonzero(near)
+            first, second = names[part[a]], names[two[b]]
+            once = (first <= second) | (low != high)
+            found.append(pa.table({"first": first[once], "second": second[once]}))
+        return pa.concat_tables(found) if found else pa.table({"first": names[:0], "second": names[:0]})
+
+    pairs = facing.groupBy("width", "low", "high").applyInArrow(compare, "first long, second long")
+    return written(pairs, "near-blocks")
+
+
 def find_near_vectors(
     vectors: DataFrame,
     cosine: float = 0.95,
@@ -205,28 +244,20 @@ def find_near_vectors(
     ``component_id`` (the smallest identifier reachable by links) and ``kept``
     (whether that is the vector itself). A vector that is null, empty or zero, or
     holds nulls, NaN or infinities, links with nothing, and vectors of different
-    lengths do not link. Rows that repeat an identifier count each; other columns
-    are ignored.
+    lengths do not link; nor does a row without identifier, which is kept and has
+    no component. Rows that repeat an identifier count each; other columns are
+    ignored.
     """
-    spark = vectors.sparkSession
     value = F.transform(F.col(vector_col), lambda x: x.cast("double") + F.lit(0.0))
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    sound = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
+    sound = F.coalesce(finite & F.exists(value, lambda x: x != 0) & F.col(id_col).isNotNull(), F.lit(False))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), value.alias("vector"), sound.alias("sound"))
     rows = rows.withColumns({"key": F.xxhash64("vector"), "check": F.hash("vector")})
     same = rows.where("sound").groupBy("key", "check")
     distinct = same.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     distinct = written(distinct.withColumn("width", F.size("vector")), "distinct-vectors")
     blocks = _blocks(distinct, block_rows)
-    # one centre for each block of vectors
-    about = blocks.select("block", "width", "centre", "radius").collect()
-    within = np.sqrt(2 - 2 * cosine) + SLACK
-    pairs = []
-    for at, one in enumerate(about):
-        others = [two for two in about[at:] if two["width"] == one["width"]]
-        apart = distances(np.array([one["centre"]]), np.array([two["centre"] for two in others]))[0]
-        near = apart <= one["radius"] + np.array([two["radius"] for two in others]) + within
-        pairs += [(one["block"], two["block"]) for two, close in zip(others, near) if close]
+    todo = _near_blocks(blocks, np.sqrt(2 - 2 * cosine) + SLACK)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -241,7 +272,6 @@ def find_near_vectors(
                 columns = [tree.ids[own[found]], counts[found], one.ids[a[leader[found]]]]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "n", "b"])
 
-    todo = F.broadcast(spark.createDataFrame(pairs, "first long, second long"))
     whole = F.struct(*blocks.columns)
     one = blocks.select(F.col("block").alias("first"), whole.alias("one")).join(todo, "first")
     both = one.join(blocks.select(F.col("block").alias("second"), whole.alias("two")), "second").select("one", "two")
@@ -257,5 +287,5 @@ def find_near_vectors(
         F.col("id").alias(id_col),
         links_of.cast("long").alias("n_links"),
         component.alias("component_id"),
-        (component == F.col("id")).alias("kept"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
     )

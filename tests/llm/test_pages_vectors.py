@@ -67,6 +67,36 @@ def test_near_vectors_equal_all_pairs(spark):
         assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
 
 
+def test_tight_pairs_just_inside_the_threshold_are_linked(spark):
+    draw = np.random.default_rng(11)
+    rows, expected = [], {}
+    for trial in range(60):
+        # two pairs of nearly the same vectors, a hair inside a cosine of 0.95
+        one, across = np.linalg.qr(draw.normal(size=(24, 2)))[0].T
+        cosine = 0.95 + 1e-7
+        two = cosine * one + np.sqrt(1 - cosine**2) * across
+        four = [one, one + 1e-9 * draw.normal(size=24), two, two + 1e-9 * draw.normal(size=24)]
+        rows += [(4 * trial + i, v.tolist(), "x", 1) for i, v in enumerate(four)]
+        expected |= {4 * trial + i: (3, 4 * trial) for i in range(4)}
+    rows += [(None, rows[0][1], "x", 1), (None, None, None, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, block string, key int").repartition(3)
+    for block_rows in (4_096, 16):
+        found = find_near_vectors(table, block_rows=block_rows).collect()
+        linked = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found if r["vec_id"] is not None}
+        assert all(linked[i][0] >= n and linked[i][1] <= first for i, (n, first) in expected.items())
+        assert [(r["n_links"], r["component_id"], r["kept"]) for r in found if r["vec_id"] is None] == [(0, None, True)] * 2
+
+
+def test_sheets_of_centres_give_the_same_links(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(30, 8)), 5, axis=0) + 0.1 * draw.normal(size=(150, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = find_near_vectors(table).collect()
+    monkeypatch.setattr("starbuild.llm.cover_tree.SHEET_ROWS", 4)
+    parts = find_near_vectors(table, block_rows=12).collect()
+    assert sorted(parts) == sorted(whole) and any(r["n_links"] for r in whole)
+
+
 def test_empty_tables_give_empty_results(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert find_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
