@@ -44,6 +44,45 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}\nMore {i}" for i in range(12)}
 
 
+def texts_of(spark, pages):
+    rows = [(i, "http://plain.example/", page, "x", i) for i, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, host string, part int")
+    return [r["text"] for r in extract_text(table.repartition(3)).orderBy("page_id").collect()]
+
+
+def test_names_that_tell_a_state_keep_the_article(spark):
+    # made-up pages whose class names mention things around an article without being one
+    pages = [
+        "<div class='site has-sidebar'><p>One</p></div>",
+        "<article class='post comments-open'><p>Two</p></article>",
+        "<main id='search-results'><p>Three</p></main>",
+        "<article><p>Four</p><div class='comment-list'><p>No</p></div><div id=ad-slot-3>No</div></article>",
+    ]
+    assert texts_of(spark, pages) == ["One", "Two", "Three", "Four"]
+
+
+def test_menus_without_telling_names_are_template(spark):
+    # made-up pages with a plain menu, inside and outside of articles; some pages are empty or errors
+    menu = "<div><ul><li>Home<li>News</ul></div>"
+    inside = [f"<article>{menu}<h1>Title {i}</h1><p>Story {i} of some length</p></article>" for i in range(6)]
+    assert texts_of(spark, [*inside, None, ""]) == [*(f"Title {i}\nStory {i} of some length" for i in range(6)), "", ""]
+    outside = [f"<body>{menu}<h1>Title {i}</h1><p>Story {i} of some length</p></body>" for i in range(6)]
+    assert texts_of(spark, [*outside, "", menu]) == [*(f"Title {i}\nStory {i} of some length" for i in range(6)), "", ""]
+
+
+def test_versions_of_one_article_keep_its_text(spark):
+    # made-up print and mobile versions of the same article
+    text = "<h1>The title</h1><p>A first paragraph that is long enough.</p><p>A second one, which is about as long.</p>"
+    pages = [f"<body>{text}<p>Version {i}</p></body>" for i in range(5)]
+    whole = "The title\nA first paragraph that is long enough.\nA second one, which is about as long.\nVersion {}"
+    assert texts_of(spark, pages) == [whole.format(i) for i in range(5)]
+
+
+def test_very_long_and_repeated_pages(spark):
+    long = "<article>" + "<p>word " * 50_000 + "</article>"
+    assert texts_of(spark, [long, long, "<p>x"]) == ["\n".join(["word"] * 50_000)] * 2 + ["x"]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(12, 16))
