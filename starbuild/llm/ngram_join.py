@@ -29,10 +29,10 @@ ORDERS = 2
 CELL_SETS = 8_192
 BROADCAST_ROWS = 2_000_000
 
-POSTINGS = "unit long, range int, tokens binary, owners binary, doc_ids array<long>, sizes array<long>, sets array<long>"
+POSTINGS = "unit long, range int, tokens binary, owners binary, doc_ids array<long>, texts array<long>, sizes array<long>, sets array<long>"
 POSTING_SCHEMA = pa.schema(
     [("unit", pa.int64()), ("range", pa.int32()), ("tokens", pa.binary()), ("owners", pa.binary())]
-    + [(name, pa.list_(pa.int64())) for name in ("doc_ids", "sizes", "sets")]
+    + [(name, pa.list_(pa.int64())) for name in ("doc_ids", "texts", "sizes", "sets")]
 )
 
 
@@ -83,6 +83,12 @@ def linked_groups(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> np.n
     return leader
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``key``, which tells the texts of a repeated identifier apart."""
+    text = F.col(text_col)
+    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
+
+
 def _first_shingles(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Every document with its set; where enough of it occurs elsewhere, also its first shingles in each order."""
     ranges = key_ranges(docs.sparkSession)
@@ -105,7 +111,7 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, id_col: str, text_
                     for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
                     if b > a
                 ]
-                about = {"unit": unit, "range": unit % ranges, "doc_ids": part["id"].to_pylist()}
+                about = {"unit": unit, "range": unit % ranges, "doc_ids": part["id"].to_pylist(), "texts": part["key"].to_pylist()}
                 about |= {"sizes": np.diff(offsets).tolist(), "sets": set_ids(tokens, offsets).tolist()}
                 yield pa.RecordBatch.from_pylist([*rows, about], schema=POSTING_SCHEMA)
                 unit += 1
@@ -141,7 +147,8 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, id_col: str, text_
         found = np.bincount(own, minlength=len(sizes))
         # shingles that no other text holds come first in every order
         take = np.where((found >= needed) & (sizes > 0), found - needed + 1, 0)
-        columns = {"doc_id": about["doc_ids"], "n_shingles": sizes, "set_id": about["sets"]}
+        columns = {name: pa.array(about[c], pa.int64()) for name, c in (("doc_id", "doc_ids"), ("text_key", "texts"), ("set_id", "sets"))}
+        columns["n_shingles"] = sizes
         for order in range(ORDERS):
             ranked = np.lexsort((mix(tokens + np.uint64(order * BASE % (1 << 64))), common, own))
             starts = np.append(0, np.cumsum(found))[:-1]
@@ -151,11 +158,10 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, id_col: str, text_
             columns[f"first_{order}"] = pa.ListArray.from_arrays(ends, pa.array(first))
         return pa.table(columns)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    postings = rows.mapInArrow(read, POSTINGS)
+    postings = _texts(docs, id_col, text_col).mapInArrow(read, POSTINGS)
     kept = postings.groupBy("range").applyInArrow(shared, f"{POSTINGS}, common binary")
     firsts = ", ".join(f"first_{order} array<long>" for order in range(ORDERS))
-    return kept.groupBy("unit").applyInArrow(choose, f"doc_id long, n_shingles long, set_id long, {firsts}")
+    return kept.groupBy("unit").applyInArrow(choose, f"doc_id long, text_key long, set_id long, n_shingles long, {firsts}")
 
 
 def _classes(sets: DataFrame, order: int) -> DataFrame:
@@ -173,15 +179,18 @@ def find_near_duplicates(
 
     Sets hold the distinct runs of ``size`` words, or the whole sequence of a
     shorter text. Returns ``id_col``, ``n_shingles`` and ``component_id``, the
-    smallest identifier of the group. A text without words, or null, stands alone.
-    Rows that repeat an identifier are returned each; other columns are ignored.
+    smallest identifier of the group. A text without words, or null, stands alone,
+    and so does a row without identifier, which has no group. Rows that repeat an
+    identifier are returned each, with the group of their own text; other columns are
+    ignored.
     """
     spark = docs.sparkSession
     documents = written(_first_shingles(docs, size, percent, id_col, text_col), "first-shingles")
     firsts = [f"first_{order}" for order in range(ORDERS)]
-    sets = documents.where(F.size("first_0") > 0).groupBy("set_id")
-    sets = written(sets.agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in firsts]), "shingle-sets")
-    cells = sets.select("set_id", "id")
+    sets = documents.where((F.size("first_0") > 0) & F.col("doc_id").isNotNull()).groupBy("set_id")
+    one_text = F.min(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))).alias("one")
+    sets = written(sets.agg(one_text, *[F.any_value(c).alias(c) for c in firsts]).select("set_id", "one.*", *firsts), "shingle-sets")
+    cells = sets.select("set_id", "id", "key")
     for order in range(ORDERS):
         cells = cells.join(_classes(sets, order), "set_id")
     names = [f"class_{order}" for order in range(ORDERS)]
@@ -191,18 +200,21 @@ def find_near_duplicates(
     part = F.pmod(F.xxhash64("set_id"), parts).cast("int")
     members = written(
         cells.join(counts, names)
-        .select("id", "set_id", F.xxhash64(*names).alias("cell"), part.alias("part"), parts.alias("parts"))
+        .select("id", "key", "set_id", F.xxhash64(*names).alias("cell"), part.alias("part"), parts.alias("parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("id", "set_id", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")),
+        .select("id", "key", "set_id", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")),
         "shingle-cells",
     )
     few = members.count() <= BROADCAST_ROWS
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.join(F.broadcast(members) if few else members, "id")
+    texts = _texts(docs, id_col, text_col).join(F.broadcast(members) if few else members, ["id", "key"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            for rows in slices(batch, "text", UNIT_BYTES):
+            # rows that repeat both identifier and text give the same sets again
+            places = list(zip(*(batch[c].to_pylist() for c in ("set_id", "low", "high"))))
+            new = [place not in seen and not seen.add(place) for place in places]
+            for rows in slices(batch.filter(pa.array(new, pa.bool_())), "text", UNIT_BYTES):
                 tokens, offsets = shingle_sets(rows["text"], size)
                 packed = pa.array([tokens[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
                 own = [rows[c] for c in ("set_id", "cell", "low", "high")]
@@ -217,12 +229,11 @@ def find_near_duplicates(
     compared = texts.mapInArrow(read, "set_id long, cell long, low int, high int, tokens binary")
     links = compared.groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long")
     groups = connected_components(links.where("a != b")).toDF("set_id", "group")
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    apart = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
+    component = F.when(apart, F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id"))
     joined = documents.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
     joined = joined.withColumn("group", F.coalesce("group", "set_id"))
-    smallest = joined.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+    smallest = joined.where("n_shingles > 0 and doc_id is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
     smallest = smallest.where("n > 1").drop("n")
     result = joined.join(smallest, "group", "left")
-    return result.select(
-        F.col("doc_id").alias(id_col), "n_shingles", F.coalesce(alone, "component_id", "doc_id").alias("component_id")
-    )
+    return result.select(F.col("doc_id").alias(id_col), "n_shingles", component.alias("component_id"))

@@ -93,6 +93,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert len({component for _, component in found.values()}) < len(found) - 5
 
 
+def test_near_duplicates_with_missing_and_repeated_identifiers(spark):
+    base, other = sentence(1, 80), sentence(900, 80)
+    near, near_other = base.replace(" w", " x w", 1), other.replace(" w", " y w", 1)
+    # one identifier for four different texts, a repeated row, and rows without identifier
+    rows = [(7, base), (7, other), (7, other), (8, near), (9, near_other), (7, sentence(2_000, 80)), (None, base), (None, None)]
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    groups = sorted((r["doc_id"], r["component_id"]) for r in found if r["doc_id"] is not None)
+    assert groups == [(7, 7)] * 4 + [(8, 7), (9, 7)]
+    assert [r["component_id"] for r in found if r["doc_id"] is None] == [None, None]
+    nameless = spark.createDataFrame([(None, base), (None, near)], "doc_id long, text string").coalesce(1)
+    assert [r["component_id"] for r in find_near_duplicates(nameless).collect()] == [None, None]
+
+
 def test_shards_hold_all_documents_once(docs):
     rows = shard_documents(docs, shards=4).collect()
     assert len(rows) == len(documents())
