@@ -9,6 +9,7 @@ aggregation over a narrow table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -22,10 +23,12 @@ from starbuild.llm.chunks import slices
 from starbuild.llm.tables import written
 from starbuild.llm.words import owners, split_words
 
+log = logging.getLogger(__name__)
+
 BUCKETS = 1 << 10
 TRAINING_ROWS = 5_000
 STEPS = 300
-MOST_ROUNDS = 12
+MOST_ROUNDS = 20
 TOLERANCE = 1e-3
 
 
@@ -69,8 +72,8 @@ def train_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
     """Fit the classifier to at most ``TRAINING_ROWS`` distinct labelled texts, as many of each domain.
 
     They are chosen by their hash, and weigh as much as their domain has distinct
-    texts. Rows with another domain or none are left out. Without any row, each
-    domain is equally likely for every text.
+    texts. Rows with another domain or none are left out. No text belongs to a domain
+    without labelled texts; without any row, each domain is equally likely for every text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = labelled.where(F.col(domain_col).isin(domains)).select(
@@ -82,6 +85,7 @@ def train_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
     chosen = [distinct.where(F.col("domain") == domain).orderBy("key").limit(most) for domain in sizes]
     weights, bias = np.zeros((BUCKETS, len(domains)), np.float32), np.zeros(len(domains), np.float32)
     if chosen:
+        bias[[domain not in sizes for domain in domains]] = -np.inf
         # at most TRAINING_ROWS keys
         picked = rows.join(F.broadcast(reduce(DataFrame.unionByName, chosen)), ["domain", "key"])
         found = picked.mapInArrow(_measured, "domain string, key long, shares binary").dropDuplicates(["domain", "key"])
@@ -117,38 +121,51 @@ def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
 
 
 def fit_rates(members: DataFrame, weights: dict[str, float], least: float = 0.0, tokens: float | None = None) -> DataFrame:
-    """``members`` with a ``rate`` of at least ``least`` for each document.
-
-    The rates minimise the squared error of the domains' expected tokens, measured
-    by how domains overlap, so that a step of size one is the right one.
-    ``weights`` are the domains' target shares in the order of ``posteriors``;
-    ``tokens`` is the target total, by default the smallest at which no domain has
-    to give up tokens. A domain without text stays empty.
+    """``members`` with a ``rate`` of at least ``least`` for each document, and whether the targets are met.
+
+    The rates minimise the squared error of the domains' expected tokens. Each step
+    follows the gradient, measured by how domains overlap in those documents that
+    can still move, and lifts rates below ``least`` back to it. ``weights`` are the
+    domains' target shares in the order of ``posteriors``. ``tokens`` is the target
+    total, by default the smallest at which no domain has to give up tokens; it rises
+    with the tokens that documents of one domain bring to another. A domain without
+    text stays empty, and the others share its part.
+
+    ``on_target`` is true if every domain ends within ``TOLERANCE`` of all tokens. It is
+    false for targets out of reach, for instance where no document clearly belongs to a
+    domain; the rates are then the closest that were found.
     """
     shares = np.array(list(weights.values()), float)
-    shares = shares / shares.sum()
-    domains = range(len(shares))
-    posterior = [F.col("posteriors")[d] for d in domains]
-
-    def total(*values: Column) -> np.ndarray:
-        sums = members.agg(*[F.sum(F.col("n_tokens") * value) for value in values]).first()
-        return np.array([float(v or 0) for v in sums])
-
-    overlap = total(*[posterior[a] * posterior[b] for a in domains for b in domains]).reshape(len(shares), -1)
-    size = now = overlap.sum(axis=1)
+    posterior = [F.col("posteriors")[d] for d in range(len(shares))]
     rate = F.lit(max(1.0, least))
-    if not size.sum():
-        return members.withColumn("rate", rate)
-    present = shares > 0
-    target = shares * (tokens or (size[present] / shares[present]).max())
-    inverse = np.linalg.pinv(overlap, rcond=1e-6)
+
+    def totals(moving: Column) -> tuple[np.ndarray, np.ndarray]:
+        """The expected tokens of each domain, and the overlap of domains in ``moving`` documents."""
+        expected = [F.sum(F.col("n_tokens") * rate * p) for p in posterior]
+        overlap = [F.sum(F.when(moving, F.col("n_tokens") * p * q)) for p in posterior for q in posterior]
+        sums = np.array([float(v or 0) for v in members.agg(*expected, *overlap).first()])
+        return sums[: len(shares)], sums[len(shares) :].reshape(len(shares), -1)
+
+    now, overlap = totals(F.lit(True))
+    held = (shares > 0) & (now > 0)
+    if not held.any():
+        return members.withColumn("rate", rate).withColumn("on_target", F.lit(not now.any()))
+    shares = np.where(held, shares, 0) / shares[held].sum()
+    total, error, closest = tokens or 0.0, np.inf, rate
     for _ in range(MOST_ROUNDS):
-        if (np.abs(now - target) <= TOLERANCE * target.sum()).all():
+        if tokens is None:
+            total = max(total, (now[held] / shares[held]).max())
+        excess = now - total * shares
+        if np.abs(excess).max() / total < error - TOLERANCE / 1_000:
+            error, closest = np.abs(excess).max() / total, rate
+        if error <= TOLERANCE:
             break
-        slope = inverse @ (now - target)
+        slope = np.linalg.pinv(overlap, rcond=1e-6) @ excess
         rate = F.greatest(F.lit(float(least)), rate - sum(p * float(s) for p, s in zip(posterior, slope)))
-        now = total(*[rate * p for p in posterior])
-    return members.withColumn("rate", rate)
+        now, overlap = totals(rate > least)
+    else:
+        log.warning("the closest rates miss the target shares by %.2f %% of all tokens", 100 * error)
+    return members.withColumn("rate", closest).withColumn("on_target", F.lit(bool(error <= TOLERANCE)))
 
 
 def mix_documents(
@@ -162,8 +179,9 @@ def mix_documents(
 ) -> DataFrame:
     """How often to use each document so that the domains reach their target ``weights``.
 
-    Returns ``id_col``, ``n_tokens``, ``posteriors``, ``rate`` and ``copies``, the
-    rate rounded up or down by a hash of the identifier so that its mean is kept.
+    Returns ``id_col``, ``n_tokens``, ``posteriors``, ``rate``, ``on_target`` (see
+    :func:`fit_rates`) and ``copies``, the rate rounded up or down by a hash of the
+    identifier so that its mean is kept.
     Null and empty texts have no tokens and the posteriors of an empty text.
     Repeated rows count each; other columns are ignored.
     """

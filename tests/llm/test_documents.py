@@ -5,6 +5,7 @@ import itertools
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -161,6 +162,45 @@ def test_rates_bring_domains_to_their_targets(spark):
         assert min(r["rate"] for r in found) >= least
 
 
+def test_targets_out_of_reach_are_told(spark):
+    members = spark.createDataFrame([(i, 10, [0.5, 0.5]) for i in range(9)], "doc_id long, n_tokens long, posteriors array<double>")
+    found = fit_rates(members, {"a": 0.9, "b": 0.1}, least=1.0).collect()
+    assert {(r["rate"], r["on_target"]) for r in found} == {(1.0, False)}
+    assert fit_rates(members, {"a": 0.5, "b": 0.5}, least=1.0).where("on_target").count() == 9
+
+
+def test_rates_equal_a_plain_fit(spark):
+    # made-up posteriors, from clear to undecided; every document is used at least once
+    draw = np.random.default_rng(5)
+    posteriors, tokens = draw.dirichlet([0.3] * 3, 300), draw.integers(1, 2_000, 300)
+    rows = [(i, int(n), p.tolist()) for i, (n, p) in enumerate(zip(tokens, posteriors))]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
+    weights, total = {"a": 0.5, "b": 0.3, "c": 0.2}, 3.0 * tokens.sum()
+    found = fit_rates(members, weights, least=1.0, tokens=total).orderBy("doc_id").collect()
+    rate = np.array([r["rate"] for r in found])
+    assert all(r["on_target"] for r in found) and rate.min() >= 1.0
+    target = total * np.array(list(weights.values()))
+    assert np.abs((tokens * rate) @ posteriors - target).max() <= 1e-3 * total
+    # many small steps of the plain method
+    plain = np.ones(300)
+    for _ in range(20_000):
+        plain = np.maximum(1.0, plain - posteriors @ ((tokens * plain) @ posteriors - target) / tokens.sum())
+    assert np.abs((tokens * plain) @ posteriors - (tokens * rate) @ posteriors).max() <= 2e-3 * total
+
+
+def test_mixing_counts_repeated_rows_and_ignores_other_columns(spark):
+    # made-up texts of two domains; the other columns have the names of the result
+    words = {"a": "red green blue", "b": "one two three"}
+    rows = [(i, f"{words['a' if i % 4 else 'b']} " * 20, "a" if i % 4 else "b", "x", 7) for i in range(80)]
+    rows += [rows[0], (500, None, "a", "x", 7), (501, "", None, "x", 7), (None, rows[1][1], "a", "x", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, rate string, n_tokens int")
+    found = mix_documents(docs, docs, {"a": 0.5, "b": 0.4, "absent": 0.1}, least=1.0).collect()
+    assert len(found) == len(rows) and all(r["on_target"] and r["rate"] >= 1.0 for r in found)
+    assert {r["n_tokens"] for r in found if r["doc_id"] in (500, 501)} == {0}
+    totals = np.sum([r["n_tokens"] * r["rate"] * np.array(r["posteriors"]) for r in found], axis=0)
+    assert np.allclose(totals / totals.sum(), [5 / 9, 4 / 9, 0], atol=2e-3)
+
+
 def test_domains_are_learnt_from_whole_distinct_texts(spark):
     # made-up texts that differ by domain only near their end, and thousands of copies of one
     words = {"a": "red green", "b": "one two"}
