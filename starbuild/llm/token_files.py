@@ -18,10 +18,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,58 +40,64 @@ SAMPLE_DOCUMENTS = 1_000
 SAMPLE_CHARACTERS = 16_384
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
-KEPT_CHUNKS = 400_000
-KEPT_LENGTH = 64
+KEPT_BYTES = 32 << 20
 JOINED_CHUNKS = 200
 SEPARATOR = "\x01"
 
 
 class ChunkEncoder:
-    """Encodes each distinct chunk of a batch once with a tokeniser that drops white space."""
+    """Encodes each distinct chunk once with a tokeniser that drops white space.
 
-    def __init__(self, model: str):
+    Known chunks are one Arrow array; their ids follow each other in one flat array.
+    The first, an empty chunk, stands for the end of a document.
+    """
+
+    def __init__(self, model: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.chunks: dict[str, list[int]] = {}
-
-    def encode_chunks(self, chunks: list[str]) -> Iterator[list[int]]:
-        """The ids of each chunk; many chunks go to the tokeniser as one text with separators."""
-        joined = [chunks[at : at + JOINED_CHUNKS] for at in range(0, len(chunks), JOINED_CHUNKS)]
-        texts = [f" {SEPARATOR} ".join([*part, ""]) for part in joined]
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids = encoding.ids
-            ends = np.flatnonzero(np.array(ids) == self.separator).tolist()
-            yield from (ids[a:b] for a, b in zip([0, *(end + 1 for end in ends)], ends))
-
-    def encode(self, texts: pa.Array, end_id: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        self.end_id = end_id
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([""])
+        self.ids, self.lengths = np.array([self.end_id], np.uint32), np.array([1])
+
+    def learn(self, chunks: pa.Array) -> np.ndarray:
+        """Add new chunks and return their places; many go to the tokeniser as one text with separators."""
+        apart = pc.match_substring(chunks, SEPARATOR)
+        places = np.empty(len(chunks), np.int64)
+        places[np.argsort(apart.to_numpy(zero_copy_only=False), kind="stable")] = len(self.known) + np.arange(len(chunks))
+        plain, odd = chunks.filter(pc.invert(apart)), chunks.filter(apart)
+        words = plain.to_pylist()
+        joined = [f" {SEPARATOR} ".join([*words[at : at + JOINED_CHUNKS], ""]) for at in range(0, len(words), JOINED_CHUNKS)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.uint32), *[np.array(e.ids, np.uint32) for e in found]])
+        ends = ids == self.separator
+        alone = [np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, np.uint32) for c in odd.to_pylist()]
+        self.known = pa.concat_arrays([self.known, plain, odd])
+        self.ids = np.concatenate([self.ids, ids[~ends], *alone])
+        lengths = np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        self.lengths = np.concatenate([self.lengths, lengths, np.array([len(a) for a in alone], np.int64)])
+        return places
+
+    def encode(self, texts: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and where each starts and the last one ends."""
         chunks = distinct_chunks(texts, plain=True)
-        distinct = chunks.distinct.to_pylist()
-        if len(self.chunks) > KEPT_CHUNKS:
-            self.chunks.clear()
-        own = [self.chunks.get(chunk) for chunk in distinct]
-        new = [at for at, ids in enumerate(own) if ids is None]
-        apart = [at for at in new if SEPARATOR in distinct[at]]
-        for at in apart:
-            own[at] = self.tokenizer.encode(distinct[at], add_special_tokens=False).ids
-        new = [at for at in new if own[at] is None]
-        for at, ids in zip(new, self.encode_chunks([distinct[at] for at in new])):
-            own[at] = ids
-            if len(distinct[at]) <= KEPT_LENGTH:
-                self.chunks[distinct[at]] = ids
-        lengths = np.fromiter(map(len, [*own, [end_id]]), np.int64, len(own) + 1)
-        flat = np.fromiter(chain(chain.from_iterable(own), [end_id]), kind, int(lengths.sum()))
+        if self.known.nbytes + self.ids.nbytes > KEPT_BYTES:
+            self.forget()
+        place = pc.index_in(chunks.distinct, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = self.learn(chunks.distinct.filter(pa.array(place < 0)))
         # the end id is one more chunk behind the last of each text
-        index = np.insert(chunks.index.astype(np.int64), chunks.offsets[1:], len(own))
-        ids, ends = gather(flat, lengths, index)
-        return ids, ends[chunks.offsets + np.arange(len(chunks.offsets))]
+        index = np.insert(place[chunks.index], chunks.offsets[1:], 0)
+        ids, ends = gather(self.ids, self.lengths, index)
+        return ids.astype(kind), ends[chunks.offsets + np.arange(len(chunks.offsets))]
 
 
 @lru_cache(maxsize=2)
-def encoder(model: str) -> ChunkEncoder:
+def encoder(model: str, end_id: int) -> ChunkEncoder:
     """One encoder for each tokeniser and Python worker."""
-    return ChunkEncoder(model)
+    return ChunkEncoder(model, end_id)
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -127,7 +133,7 @@ def write_token_files(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sample = rows.select(F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text")).limit(SAMPLE_DOCUMENTS).toArrow()
     texts = pa.array(sample["text"].to_pylist(), pa.string())
-    ids, ends = encoder(model).encode(texts, end_id, kind)
+    ids, ends = encoder(model, end_id).encode(texts, kind)
     dictionary = train_dictionary([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary), width)], DICTIONARY).write.parquet(f"{path}/dictionary")
@@ -139,7 +145,7 @@ def write_token_files(
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids, ends = encoder(model).encode(rows["text"], end_id, kind)
+                ids, ends = encoder(model, end_id).encode(rows["text"], kind)
                 frames = [compressor.compress(ids[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
                 block = {
                     "part": part,
