@@ -8,7 +8,8 @@ Layout below the store's root folder:
 
 A batch becomes visible only when its commit record is created, so a batch
 that fails leaves every table exactly as the previous commit names it. Folders
-are never overwritten or deleted: a retry or a resumed run writes next to them.
+are never overwritten: a retry or a resumed run writes next to them. Only
+:meth:`SnapshotStore.keep_newest` deletes, and only what the same store object wrote.
 Tables a batch does not change keep pointing at the earlier folder.
 """
 
@@ -23,7 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starbuild.session import list_names, path_exists, read_text, write_text
+from starbuild.session import delete, list_names, path_exists, read_text, write_text
 
 
 @dataclass
@@ -56,6 +57,11 @@ class Snapshot:
             sort_keys=True,
         )
 
+    def folders(self) -> set[str]:
+        """Every folder that this state reads."""
+        whole = {path for name, path in self.tables.items() if not self.parts.get(name)}
+        return whole.union(*self.audits.values(), *(own.values() for own in self.parts.values()))
+
     @staticmethod
     def from_json(text: str) -> "Snapshot":
         d = json.loads(text)
@@ -112,6 +118,8 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: list[str] = []
+        self._published: set[int] = set()
 
     def commits(self) -> list[Snapshot]:
         names = [n for n in list_names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
@@ -123,7 +131,9 @@ class SnapshotStore:
 
     def new_attempt(self, load_date: dt.date) -> Attempt:
         stamp = f"{time.time_ns():020d}"
-        return Attempt(self.spark, self.root, f"{load_date.isoformat()}-{stamp}-{uuid.uuid4().hex[:8]}")
+        attempt = Attempt(self.spark, self.root, f"{load_date.isoformat()}-{stamp}-{uuid.uuid4().hex[:8]}")
+        self._attempts.append(attempt.path)
+        return attempt
 
     def pending_attempt(self, load_date: dt.date) -> Attempt | None:
         """The newest attempt of an unpublished ``load_date`` that staged its rows, if any."""
@@ -145,6 +155,36 @@ class SnapshotStore:
             raise AlreadyPublished(
                 f"the load of {snap.load_date} started from tables that are no longer the newest ones of {self.root}; run it again"
             )
+        self._published.add(snap.seq)
+
+    def keep_newest(self, keep: int = 3) -> list[str]:
+        """Delete what none of the newest ``keep`` states needs; returns the deleted paths.
+
+        This covers superseded states, tables that only these read, and all that failed
+        or stopped loads left behind, so a stopped load can't be resumed afterwards. Only
+        states and folders written through this object go; states of other runs stay
+        readable, with every folder they need. Call it while no load is running.
+        """
+        if keep < 1:
+            raise ValueError("at least one state has to stay")
+        commits = self.commits()
+        old = [snap for snap in commits[:-keep] if snap.seq in self._published]
+        needed = set().union(*(snap.folders() for snap in commits if snap not in old))
+        # states go first, so that no readable state ever lacks a folder
+        gone = [f"{self.root}/commits/{snap.seq:06d}.json" for snap in old]
+        for path in gone:
+            delete(self.spark, path)
+        for attempt in self._attempts:
+            gone += self._prune(attempt, needed)
+        return gone
+
+    def _prune(self, path: str, needed: set[str]) -> list[str]:
+        """Delete ``path`` but for the folders in ``needed``."""
+        if path in needed:
+            return []
+        if any(folder.startswith(f"{path}/") for folder in needed):
+            return [gone for name in list_names(self.spark, path) for gone in self._prune(f"{path}/{name}", needed)]
+        return [path] if delete(self.spark, path) else []
 
     def read(self, snap: Snapshot, table: str) -> DataFrame | None:
         path = snap.tables.get(table)

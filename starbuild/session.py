@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def delete(spark: SparkSession, path: str) -> bool:
+    """Delete a file or folder that the caller made; returns False if there was none."""
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.delete(jpath, True))
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
     """Create a small text file; returns False if it exists and overwrite is off.
 

@@ -6,15 +6,17 @@ import pytest
 from helpers import D1, D2, D3, feed
 from pyspark.sql import functions as F
 
+from starbuild.operators.facts import RowIdConflict
 from starbuild.operators.staging import FEED_COLUMNS
 from starbuild.plans.conflicts import MemberConflict
 from starbuild.plans.incremental import load_two_at_once
 from starbuild.plans.loads import table_sizes
 from starbuild.plans.model import Model
 from starbuild.plans.rebuild import BatchFailed, rebuild
+from starbuild.plans.retention import load_keeping_newest
 from starbuild.plans.staged_files import load_files, load_runs
 from starbuild.plans.store import AlreadyPublished, Snapshot, SnapshotStore
-from starbuild.plans.warehouse import LateBatchError, StopRequested, load_all, load_batch
+from starbuild.plans.warehouse import LateBatchError, StopRequested, load_all, load_batch, table_counts
 from starbuild.session import fresh_path, list_names, read_text, write_text
 from starbuild.sources.staged_csv import NoStagedFiles
 
@@ -112,3 +114,33 @@ def test_csv_files_become_a_published_batch(spark, store, tmp_path):
     names = {r["customer_name"] for r in spark.read.parquet(snapshot.tables["customer"]).collect()}
     assert 'Ana "A", Ruiz' in names
     assert spark.read.parquet(snapshot.tables["calendar"]).count() == 4018
+
+
+def test_only_the_newest_states_keep_their_files(spark, store):
+    # made-up batches; the one of D3 fails late, as it holds two lines of one row id
+    later = {"row_id": "2", "order_date": "3/7/2022", "ship_date": "3/9/2022"}
+    rows = feed(spark, [(D1, {}), (D2, later), (D3, {"sales": "1"}), (D3, {"sales": "2"})])
+    rebuild(spark, store, day(rows, D1))
+    load_batch(spark, store, day(rows, D2), D2, audits=False)
+    with pytest.raises(RowIdConflict):
+        load_batch(spark, store, day(rows, D3), D3, audits=False)
+    assert any(name.startswith(D3.isoformat()) for name in list_names(spark, f"{store.root}/attempts"))
+    # another store object owns none of these files
+    assert SnapshotStore(spark, store.root).keep_newest(1) == []
+    assert store.keep_newest(2) != []
+    assert [snap.load_date for snap in store.commits()] == [D1, D2]
+    before = table_counts(spark, store.latest().tables, D2).collect()
+    assert store.keep_newest(1) != [] and store.keep_newest(1) == []
+    assert [snap.load_date for snap in store.commits()] == [D2]
+    assert table_counts(spark, store.latest().tables, D2).collect() == before
+    assert not any(name.startswith(D3.isoformat()) for name in list_names(spark, f"{store.root}/attempts"))
+    # every kept folder is complete: the next batch builds on it
+    again = load_batch(spark, store, day(rows, D3).withColumn("sales", F.lit("3")), D3, audits=False)
+    assert spark.read.parquet(again.tables["fact_sales"]).count() == 2
+
+
+def test_loading_with_retention_reports_what_stays_readable(spark):
+    dates = [D1, D2, D3]
+    rows = feed(spark, [(date, {"row_id": str(n)}) for n, date in enumerate(dates)])
+    found = load_keeping_newest(spark, rows, keep=1).where("table_name = 'fact_sales'").orderBy("load_date").collect()
+    assert [(r["load_date"], r["readable"], r["total_rows"]) for r in found] == [(D1, False, None), (D2, False, None), (D3, True, 3)]
