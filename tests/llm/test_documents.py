@@ -107,6 +107,14 @@ def test_near_duplicates_with_missing_and_repeated_identifiers(spark):
     assert [r["component_id"] for r in find_near_duplicates(nameless).collect()] == [None, None]
 
 
+def test_long_words_of_two_letters_are_told_apart(spark):
+    # made-up words: each half of one repeats the half before with its two letters swapped
+    one, other = ("".join("ab"[(place.bit_count() + first) % 2] for place in range(2_048)) for first in (0, 1))
+    rows = [(1, one), (2, other), (3, one)]
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 2, 3: 1}
+
+
 def test_shards_hold_all_documents_once(docs):
     rows = shard_documents(docs, shards=4).collect()
     assert len(rows) == len(documents())
