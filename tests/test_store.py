@@ -4,6 +4,7 @@ import csv
 
 import pytest
 from helpers import D1, D2, D3, feed
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starbuild.operators.facts import RowIdConflict
@@ -15,7 +16,7 @@ from starbuild.plans.model import Model
 from starbuild.plans.rebuild import BatchFailed, rebuild
 from starbuild.plans.retention import load_keeping_newest
 from starbuild.plans.staged_files import load_files, load_runs
-from starbuild.plans.store import AlreadyPublished, Snapshot, SnapshotStore
+from starbuild.plans.store import OPEN_FILES, AlreadyPublished, Snapshot, SnapshotStore, write_folders
 from starbuild.plans.warehouse import LateBatchError, StopRequested, load_all, load_batch, table_counts
 from starbuild.session import fresh_path, list_names, read_text, write_text
 from starbuild.sources.staged_csv import NoStagedFiles
@@ -144,3 +145,16 @@ def test_loading_with_retention_reports_what_stays_readable(spark):
     rows = feed(spark, [(date, {"row_id": str(n)}) for n, date in enumerate(dates)])
     found = load_keeping_newest(spark, rows, keep=1).where("table_name = 'fact_sales'").orderBy("load_date").collect()
     assert [(r["load_date"], r["readable"], r["total_rows"]) for r in found] == [(D1, False, None), (D2, False, None), (D3, True, 3)]
+
+
+def test_folders_are_written_without_sorting_first(spark, tmp_path, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name, None), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: seen.append(spark.conf.get(name)) or write(*args))
+    # more values than a task keeps files open for, and rows without a value
+    rows = spark.range(1_000).selectExpr("id", "nullif(id % 100, 7) AS value").coalesce(1)
+    write_folders(rows, f"{tmp_path}/rows", ["value"])
+    assert seen == [str(OPEN_FILES)]
+    assert spark.conf.get(name, None) == before
+    found = spark.read.parquet(f"{tmp_path}/rows").select("id", "value").collect()
+    assert sorted((r["id"], r["value"]) for r in found) == [(i, None if i % 100 == 7 else i % 100) for i in range(1_000)]
