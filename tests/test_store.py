@@ -1,12 +1,14 @@
 """Publishing, order of batches, resuming and loading from files."""
 
 import csv
+import time
 
 import pytest
 from helpers import D1, D2, D3, feed
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starbuild.operators.conform import ConformanceError
 from starbuild.operators.facts import RowIdConflict
 from starbuild.operators.staging import FEED_COLUMNS
 from starbuild.plans.conflicts import MemberConflict
@@ -16,7 +18,7 @@ from starbuild.plans.model import Model
 from starbuild.plans.rebuild import BatchFailed, rebuild
 from starbuild.plans.retention import load_keeping_newest
 from starbuild.plans.staged_files import load_files, load_runs
-from starbuild.plans.store import OPEN_FILES, AlreadyPublished, Snapshot, SnapshotStore, write_folders
+from starbuild.plans.store import OPEN_FILES, AlreadyPublished, Snapshot, SnapshotStore, setting, write_folders
 from starbuild.plans.warehouse import LateBatchError, StopRequested, load_all, load_batch, table_counts
 from starbuild.session import fresh_path, list_names, read_text, write_text
 from starbuild.sources.staged_csv import NoStagedFiles
@@ -158,3 +160,47 @@ def test_folders_are_written_without_sorting_first(spark, tmp_path, monkeypatch)
     assert spark.conf.get(name, None) == before
     found = spark.read.parquet(f"{tmp_path}/rows").select("id", "value").collect()
     assert sorted((r["id"], r["value"]) for r in found) == [(i, None if i % 100 == 7 else i % 100) for i in range(1_000)]
+
+
+def test_next_run_is_staged_while_one_is_loaded(spark, store, tmp_path, monkeypatch):
+    for date, lines in ((D1, ["1", "2"]), (D2, ["2", "3"])):
+        (tmp_path / str(date)).mkdir()
+        rows = feed(spark, [(date, {"row_id": line}) for line in lines]).select(*FEED_COLUMNS).collect()
+        with open(tmp_path / str(date) / "sales.csv", "w", newline="") as out:
+            csv.writer(out).writerows([FEED_COLUMNS, *rows])
+    publish = store.publish
+
+    def publish_late(snapshot):
+        """The first run is published only after the second one has left its staged rows."""
+        end = time.monotonic() + 120
+        while snapshot.load_date == D1 and store.pending_attempt(D2) is None:
+            assert time.monotonic() < end
+            time.sleep(0.2)
+        publish(snapshot)
+
+    monkeypatch.setattr(store, "publish", publish_late)
+    report = load_runs(spark, store, [(day, str(tmp_path / str(day))) for day in (D1, D2)]).orderBy("load_date").collect()
+    assert [(r["load_date"], r["landed_rows"], r["fact_rows"]) for r in report] == [(D1, 2, 2), (D2, 2, 3)]
+    assert [snapshot.load_date for snapshot in store.commits()] == [D1, D2]
+
+
+def test_runs_after_a_failed_one_publish_nothing(spark, store, tmp_path):
+    # made up for this test: the second file has a date that can't be read
+    for date, order_date in ((D1, "1/2/2021"), (D2, "no date"), (D3, "1/3/2021")):
+        (tmp_path / str(date)).mkdir()
+        rows = feed(spark, [(date, {"order_date": order_date})]).select(*FEED_COLUMNS).collect()
+        with open(tmp_path / str(date) / "sales.csv", "w", newline="") as out:
+            csv.writer(out).writerows([FEED_COLUMNS, *rows])
+    with pytest.raises(ConformanceError):
+        load_runs(spark, store, [(day, str(tmp_path / str(day))) for day in (D1, D2, D3)])
+    assert [snapshot.load_date for snapshot in store.commits()] == [D1]
+
+
+def test_setting_lasts_as_long_as_one_of_its_users(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    with setting(spark, name, "7"):
+        with setting(spark, name, "7"):
+            pass
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) == before
