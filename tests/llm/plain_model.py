@@ -53,7 +53,7 @@ def text_scores(texts, held):
         for first, word in zip(["<", *words], [*words, ">"]):
             before = max((ends if first == "<" else counts[first]) - left_out, 0)
             seen = pairs[first, word]
-            both = min(max((stored(seen) if seen > 1 else 0) - left_out, 0), before)
+            both = min(max((stored(seen) if seen > 1 else seen) - left_out, 0), before)
             chance = alone(word)
             total += math.log10((both / chance + strength) / (before + strength)) + own * math.log10(chance)
         return total

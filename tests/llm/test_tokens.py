@@ -120,3 +120,12 @@ def test_words_are_likelier_in_the_order_of_the_training_texts(spark):
     assert math.isclose(found[1_000]["base_score"], found[1_001]["base_score"])
     assert found[1_000]["score"] > found[1_001]["score"] + 3
     assert found[1_000]["score"] > found[1_000]["base_score"] + 3
+
+
+def test_words_that_followed_each_other_once_are_likelier_together(spark):
+    # made-up texts: greetings that repeat, and one text whose words stand nowhere else
+    rows = [(i, f"dear {'abc'[i % 3]} meets old {'bca'[i % 3]} at home") for i in range(300)]
+    rows += [(300, "quick brown foxes jump"), (1_000, "quick brown foxes jump"), (1_001, "foxes quick jump brown")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in score_texts(docs, held=F.col("doc_id") >= 1_000).collect()}
+    assert found[1_000] > found[1_001] + 3
