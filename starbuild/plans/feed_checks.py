@@ -65,8 +65,11 @@ def row_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: rows, distinct 21-column rows, and rows that repeat another."""
-    feed = read_feed(spark, data_dir)
+    """Per batch: rows, distinct 21-column rows, and rows that repeat another.
+
+    Rows are dealt by their values first, so no task compares more of them than its share.
+    """
+    feed = read_feed(spark, data_dir).repartition("load_date", *FEED_COLUMNS)
     per_tuple = feed.groupBy("load_date", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     out = per_tuple.groupBy("load_date").agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
