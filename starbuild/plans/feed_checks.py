@@ -138,9 +138,10 @@ def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     A line is resent when its row id's first batch is earlier than its own,
     and unchanged when the first batch of its (row id, order id, dates,
     measures) is earlier: two running minimums over windows keyed by row id,
-    so both tests share one shuffle and no line is compared pairwise.
+    so both tests share the shuffle that deals lines by row id for dropping
+    repeats, and no line is compared pairwise.
     """
-    typed = stage_sales(read_feed(spark, data_dir), keep=["load_date"]).distinct()
+    typed = stage_sales(read_feed(spark, data_dir), keep=["load_date"]).repartition("row_id").distinct()
     body = ["order_id", "order_date", "ship_date", "sales", "quantity", "discount", "profit"]
     first_of_id = F.min("load_date").over(Window.partitionBy("row_id"))
     first_of_body = F.min("load_date").over(Window.partitionBy("row_id", *body))
