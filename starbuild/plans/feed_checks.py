@@ -59,8 +59,11 @@ def duplicate_product_ids(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def row_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, row ids with two or more distinct typed lines."""
-    typed = stage_sales(read_feed(spark, data_dir), keep=["load_date"]).distinct()
+    """Per batch, row ids with two or more distinct typed lines.
+
+    Lines are dealt by row id first, so no task compares more of them than its share.
+    """
+    typed = stage_sales(read_feed(spark, data_dir), keep=["load_date"]).repartition("load_date", "row_id").distinct()
     return typed.groupBy("load_date", "row_id").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
 
 

@@ -12,6 +12,7 @@ from starbuild.session import fresh_path
     [
         (feed_checks.repeated_lines, [(D1, 2, 1, 1), (D2, 1, 1, 0)]),
         (feed_checks.resent_lines, [(D1, 1, 0, 0), (D2, 1, 1, 1)]),
+        (feed_checks.row_id_conflicts, []),
     ],
 )
 def test_rows_are_dealt_before_they_are_compared(spark, check, expected):
