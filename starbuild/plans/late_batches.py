@@ -127,7 +127,9 @@ def fold_in(spark: SparkSession, store: SnapshotStore, missed: DataFrame) -> Sna
     paths = prev.tables | {name: repaired.path for name, repaired in done.items()}
 
     lines = spark.read.parquet(attempt.write("lines", _lines_to_resolve(spark, prev.parts, late, done)))
-    histories = {name: spark.read.parquet(paths[name]) for name in ("customer", "product", "city", "ship_mode")}
+    histories = {
+        name: fx.for_lookup(spark.read.parquet(paths[name]), done[name].top) for name in ("customer", "product", "city", "ship_mode")
+    }
     found = fx.collapse(fx.resolve_fact_keys_as_of(lines, histories, (model.CALENDAR_START, model.CALENDAR_END)))
     found = spark.read.schema(RESOLVED_SCHEMA).parquet(attempt.write("found", found))
     twice = found.groupBy("load_date", "row_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy("load_date", "row_id")
