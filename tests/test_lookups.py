@@ -40,3 +40,15 @@ def test_larger_dimensions_are_joined_by_key_with_the_same_rows(spark, tmp_path,
     whole = facts("whole")
     monkeypatch.setattr(fx, "WHOLE_DIMENSION", 0)
     assert facts("by_key") == whole and len(whole) == 5
+
+
+def test_lines_of_all_batches_are_kept_neither_in_memory_nor_twice(spark, tmp_path, monkeypatch):
+    lines = feed(spark, [(D1, {"row_id": "1"}), (D1, {"row_id": "2"}), (D1, {"row_id": "2"}), (D2, {"row_id": "1", "order_date": "1/5/2022"})])
+
+    def refuse(*_):
+        raise AssertionError("the build kept a table in memory")
+
+    monkeypatch.setattr(type(lines), "persist", refuse)
+    model = Model.of(lines, rebuild(spark, SnapshotStore(spark, str(tmp_path)), lines))
+    assert {(r.row_id, r.order_date_key) for r in model.fact.collect()} == {("1", 20220105), ("2", 20210307)}
+    assert sorted((str(r.load_date), r.row_id) for r in model.resolved_lines().collect()) == [(str(D1), "1"), (str(D1), "2"), (str(D2), "1")]
