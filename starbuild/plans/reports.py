@@ -411,7 +411,8 @@ def approx_revenue_quantiles_by_category(spark: SparkSession, data_dir: str) ->
     actual revenue value.
     """
     m = Model(spark, data_dir)
-    f = m.fact.join(with_parents(m, "product").select("product_key", "category_name"), "product_key")
+    products = with_parents(m, "product").select("product_key", "category_name")
+    f = m.fact.join(m.lookup("product", products), "product_key")
     q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], 10000)
     agg = f.groupBy("category_name").agg(F.count(F.lit(1)).alias("fact_rows"), q.alias("_q"))
     return agg.select(

@@ -3,7 +3,7 @@
 import pytest
 
 from starbuild.operators import facts as fx
-from starbuild.plans import corrected_sales
+from starbuild.plans import corrected_sales, reports
 from starbuild.plans.model import Model
 from starbuild.plans.rebuild import rebuild
 from starbuild.plans.store import SnapshotStore, setting
@@ -20,7 +20,9 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("query, joins", [(corrected_sales.fact_history_by_batch, 4)])
+@pytest.mark.parametrize(
+    "query, joins", [(corrected_sales.fact_history_by_batch, 4), (reports.approx_revenue_quantiles_by_category, 1)], ids=lambda q: getattr(q, "__name__", "")
+)
 def test_lines_are_not_dealt_by_the_values_they_look_up(spark, folder, query, joins):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         found = query(spark, folder)
